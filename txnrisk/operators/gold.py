@@ -10,12 +10,14 @@ from txnrisk.operators.rules import add_baseline_decision, add_watchlist_flags
 from txnrisk.schemas import GOLD_SCHEMA, conform
 
 
-def to_gold(silver: DataFrame, bad_ips: DataFrame, drop_houses: DataFrame, target_bins: DataFrame) -> DataFrame:
+def to_gold(silver: DataFrame, bad_ips: DataFrame, drop_houses: DataFrame, target_bins: DataFrame,
+            keep=()) -> DataFrame:
     """Gold rows, one per silver row, with the 19 feature, flag and decision columns.
 
     Plan: one exchange by (customer, day) for the customer windows, one by
     (device, day) for the device count, and broadcast joins for the three
-    size-checked watchlists; row features are plain projections.
+    size-checked watchlists; row features are plain projections. Columns
+    named in ``keep`` are carried through after the gold columns.
     """
     out = (
         silver.transform(add_row_features)
@@ -24,4 +26,4 @@ def to_gold(silver: DataFrame, bad_ips: DataFrame, drop_houses: DataFrame, targe
         .transform(lambda df: add_watchlist_flags(df, bad_ips, drop_houses, target_bins))
         .transform(add_baseline_decision)
     )
-    return conform(out, GOLD_SCHEMA)
+    return conform(out, GOLD_SCHEMA) if not keep else out.select(*GOLD_SCHEMA.names, *keep)

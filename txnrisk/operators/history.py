@@ -162,3 +162,19 @@ def cumulative_count(
 def device_history(silver: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     """Adds device_risk_score: earlier and same-second rows on the device (rows, not customers)."""
     return cumulative_count(silver, "device_id", "device_risk_score", bucket_seconds)
+
+
+def past_amount_stats(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Adds past_count, past_mean, past_std (sample) and past_median over strictly earlier rows.
+
+    The median is an order statistic of an unbounded prefix and cannot be
+    assembled from per-bucket parts, so these run on one window per key.
+    """
+    past = Window.partitionBy(key).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    x = F.col("amount_clean")
+    return rows.withColumns({
+        "past_count": F.count(x).over(past),
+        "past_mean": F.avg(x).over(past),
+        "past_std": F.stddev_samp(x).over(past),
+        "past_median": F.percentile(x, F.lit(0.5)).over(past),
+    })

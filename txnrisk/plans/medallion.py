@@ -127,3 +127,97 @@ def baseline_decision_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.sum(F.when(fraud, F.col("amount_clean"))), F.lit(0.0)).alias("fraud_amount"),
         )
     )
+
+
+# ---- incremental and streaming refresh ---------------------------------------------------
+
+HIGH_WATER_DEFAULT = "2026-09-15 01:30:00"
+
+
+def high_water_new_rows(spark: SparkSession, folder: str, mark: str = HIGH_WATER_DEFAULT) -> DataFrame:
+    """Raw rows ingested strictly after ``mark`` (a target table's latest ingest stamp)."""
+    import datetime as dt
+
+    from txnrisk.operators.incremental import raw_rows_after
+
+    return raw_rows_after(read_raw(spark, folder), dt.datetime.fromisoformat(mark))
+
+
+def silver_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Append newly ingested raw rows to a (new, empty) silver table; return the appended rows."""
+    from txnrisk.operators.incremental import silver_increment as increment
+
+    return increment(read_raw(spark, folder), f"{work_dir(spark, 'silver')}/silver")
+
+
+def gold_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Append gold rows for all silver rows newer than an (empty) gold table; return them."""
+    from txnrisk.operators.incremental import gold_increment as increment
+
+    base = work_dir(spark, "medallion")
+    replace_table(silver_frame(spark, folder), f"{base}/silver", SILVER_SCHEMA)
+    return increment(f"{base}/silver", f"{base}/gold", *read_watchlists(spark, folder))
+
+
+def medallion_refresh(spark: SparkSession, folder: str, reset: bool = False) -> DataFrame:
+    """Refresh silver then gold in new tables; increment unless ``reset``."""
+    from txnrisk.operators.incremental import medallion_refresh as refresh
+
+    base = work_dir(spark, "medallion")
+    return refresh(read_raw(spark, folder), f"{base}/silver", f"{base}/gold",
+                   *read_watchlists(spark, folder), reset=reset)
+
+
+def silver_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw files of ``folder`` into silver and return what the stream wrote."""
+    from txnrisk.streaming import start_silver_stream
+
+    base = work_dir(spark, "silver-stream")
+    query = start_silver_stream(spark, folder, f"{base}/silver", f"{base}/checkpoint",
+                                file_glob="raw_transactions.parquet")
+    query.awaitTermination()
+    return spark.read.schema(SILVER_SCHEMA).parquet(f"{base}/silver")
+
+
+def gold_stream(spark: SparkSession, folder: str, arrivals: int = 3) -> DataFrame:
+    """Stream silver into gold. Silver is laid down as ``arrivals`` files in ingest order,
+    one micro-batch each, the way daily loads arrive."""
+    from txnrisk.streaming import start_gold_stream
+    from txnrisk.streaming.jobs import read_stream_gold
+
+    base = work_dir(spark, "gold-stream")
+    silver = silver_frame(spark, folder)
+    (silver.repartitionByRange(arrivals, F.col("ingested_at"), F.col("transaction_id"))
+     .write.mode("overwrite").parquet(f"{base}/silver"))
+    query = start_gold_stream(spark, f"{base}/silver", f"{base}/history", f"{base}/gold", f"{base}/checkpoint",
+                              *read_watchlists(spark, folder), max_files_per_trigger=1)
+    query.awaitTermination()
+    return read_stream_gold(spark, f"{base}/gold")
+
+
+# ---- privacy-safe exports and history statistics ---------------------------------------------
+
+def ip_address_hash(spark: SparkSession, folder: str, salt: str = "") -> DataFrame:
+    """SHA-256 (lower-case hex) of salt + IP address per silver row; NULL for a NULL address."""
+    ip = F.col("ip_address")
+    return silver_frame(spark, folder).select(
+        "transaction_id", "ingested_at", "ip_address",
+        F.sha2(F.concat(F.lit(salt), ip), 256).alias("secure_ip_hash"))
+
+
+def contact_pii_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked cleaned email and phone per silver row."""
+    from txnrisk.functions import mask_email, mask_phone
+
+    return silver_frame(spark, folder).select(
+        "transaction_id", "ingested_at",
+        mask_email("email_address").alias("email_masked"), mask_phone("phone_number").alias("phone_masked"))
+
+
+def customer_past_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation and median of each customer's strictly earlier amounts."""
+    from txnrisk.operators.history import past_amount_stats
+
+    return silver_frame(spark, folder).transform(past_amount_stats).select(
+        "transaction_id", "ingested_at", "customer_id", "transaction_timestamp",
+        "past_count", "past_mean", "past_std", "past_median")

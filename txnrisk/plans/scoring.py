@@ -41,10 +41,10 @@ def window_detectors(spark: SparkSession, folder: str) -> DataFrame:
     return D.customer_window_stats(prepared_holdout(spark, folder))
 
 
-def detector_frame(spark: SparkSession, folder: str) -> DataFrame:
+def detectors_for(prepared: DataFrame) -> DataFrame:
     """Prepared holdout rows with every detector column."""
     base = (
-        window_detectors(spark, folder)
+        D.customer_window_stats(prepared)
         .transform(D.structuring)
         .transform(D.rare_paths)
         .transform(D.ring_sizes)
@@ -52,8 +52,18 @@ def detector_frame(spark: SparkSession, folder: str) -> DataFrame:
     base = materialize(base)
     base = D.mahalanobis(base)
     base = D.high_entropy(base)
-    base = materialize(isolation_scores(base))
-    return base
+    return materialize(isolation_scores(base))
+
+
+def decide(rows: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """Composite score, band, reason and decision for detector rows carrying ai_fraud_score."""
+    rows = materialize(rows)
+    q = exact_quantiles(rows, "ai_fraud_score", [cfg.ai_otp_quantile])[cfg.ai_otp_quantile]
+    return rows.transform(composite).transform(risk_reason).transform(lambda d: final_decision(d, q, cfg))
+
+
+def detector_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return detectors_for(prepared_holdout(spark, folder))
 
 
 def holdout_scores(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
@@ -64,9 +74,7 @@ def holdout_scores(spark: SparkSession, folder: str, rows: DataFrame | None = No
 
 def scored_frame(spark: SparkSession, folder: str, cfg=DEFAULTS) -> DataFrame:
     """Every holdout row with detectors, model score, composite, band, reason and decision."""
-    rows = materialize(holdout_scores(spark, folder, detector_frame(spark, folder)))
-    q = exact_quantiles(rows, "ai_fraud_score", [cfg.ai_otp_quantile])[cfg.ai_otp_quantile]
-    return rows.transform(composite).transform(risk_reason).transform(lambda d: final_decision(d, q, cfg))
+    return decide(holdout_scores(spark, folder, detector_frame(spark, folder)), cfg)
 
 
 # ---- split and prepared rows ---------------------------------------------------------
