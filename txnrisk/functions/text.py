@@ -18,22 +18,23 @@ def trim_ws(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+# Unicode noncharacter used as an internal marker while title-casing; it is
+# reserved for internal use and does not occur in interchanged text.
+_WORD_MARK = "\ufdd0"
+
+
 def title_case(c) -> Column:
     """Upper-case each letter that starts a word, lower-case every other letter.
 
     A word starts at the beginning of the text or after any character that is
-    neither a letter nor a digit (white space, '-', '/', '.', ...). Spark's
-    ``initcap`` splits on spaces only, so the text is handled per character
-    with a higher-order function.
+    neither a letter nor a digit (white space, '-', '/', '.', ...), so
+    ``ANN-MARIE o'neil`` gives ``Ann-Marie O'Neil``. Spark's ``initcap`` only
+    starts words after a space, so a marker and a space are inserted after
+    every other separator, ``initcap`` runs, and the insertions are removed.
+    Every step is a code-generated string function.
     """
-    chars = F.split(_col(c), "")
-    starts = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.element_at(chars, i).rlike(r"[\p{L}\p{N}]"), F.upper(ch)
-        ).otherwise(F.lower(ch)),
-    )
-    return F.when(_col(c).isNull(), None).otherwise(F.array_join(starts, ""))
+    spaced = F.regexp_replace(_col(c), r"([^\p{L}\p{N} ])", "$1" + _WORD_MARK + " ")
+    return F.regexp_replace(F.initcap(spaced), _WORD_MARK + " ", "")
 
 
 def full_name(first, last) -> Column:

@@ -1,9 +1,13 @@
 """Per-customer and per-device history features, computed without hot-key tasks.
 
 A plain ``Window.partitionBy(customer)`` sends every row of a customer to one
-task; a customer holding a third of all rows would then stall the job. Here
-windows are partitioned by (key, day bucket) instead, and each bucket gets the
-context it needs from earlier buckets:
+task; a customer holding a third of all rows would then stall the job. Keys
+are therefore split first: a map-side combined count per key finds the keys
+above a row bound, and only those take the bucketed path below; every other
+key uses one plain window task holding at most the bound.
+
+On the bucketed path windows are partitioned by (key, day bucket), and each
+bucket gets the context it needs from earlier buckets:
 
 * range windows of at most one bucket (the 1 h and 24 h velocities) get a copy
   of the previous bucket's rows (a one-bucket halo);
@@ -24,6 +28,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY = 86400
+
+# Keys with more rows than this take the day-bucketed path; all others use one
+# plain window task per key, which then holds at most this many rows.
+HOT_KEY_ROWS = 2_000_000
+
+
+def _key_id(key: str) -> Column:
+    """A never-NULL text identity of a key value in which NULL is its own value."""
+    return F.when(F.col(key).isNull(), F.lit("\u0000")).otherwise(F.concat(F.lit("v"), F.col(key).cast("string")))
+
+
+def split_hot_keys(rows: DataFrame, key: str, max_rows_per_key: int = HOT_KEY_ROWS):
+    """(rows of ordinary keys, rows of keys holding more than ``max_rows_per_key`` rows or None).
+
+    Rows per key come from a partial (map-side combined) aggregate. The hot-key
+    set has at most rows / max_rows_per_key entries, a proven bound, so it is
+    broadcast and neither side of the split is shuffled.
+    """
+    counts = rows.groupBy(_key_id(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > max_rows_per_key).select("_hk").cache()
+    if hot.count() == 0:
+        hot.unpersist()
+        return rows, None
+    tagged = rows.withColumn("_hk", _key_id(key))
+    hot_b = F.broadcast(hot)
+    normal = tagged.join(hot_b, "_hk", "left_anti").drop("_hk")
+    heavy = tagged.join(hot_b, "_hk", "left_semi").drop("_hk")
+    return normal, heavy
 ORDER = ("transaction_timestamp", "transaction_id", "ingested_at")
 
 
@@ -88,7 +120,7 @@ def with_context(
     return out
 
 
-def customer_activity(
+def _customer_activity_bucketed(
     silver: DataFrame,
     key: str = "customer_id",
     bucket_seconds: int = DAY,
@@ -122,7 +154,7 @@ def customer_activity(
     )
 
 
-def cumulative_count(
+def _cumulative_count_bucketed(
     rows: DataFrame,
     key: str,
     out: str,
@@ -159,9 +191,9 @@ def cumulative_count(
     )
 
 
-def device_history(silver: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
+def device_history(silver: DataFrame, max_rows_per_key: int | None = None) -> DataFrame:
     """Adds device_risk_score: earlier and same-second rows on the device (rows, not customers)."""
-    return cumulative_count(silver, "device_id", "device_risk_score", bucket_seconds)
+    return cumulative_count(silver, "device_id", "device_risk_score", max_rows_per_key)
 
 
 def past_amount_stats(rows: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -178,3 +210,56 @@ def past_amount_stats(rows: DataFrame, key: str = "customer_id") -> DataFrame:
         "past_std": F.stddev_samp(x).over(past),
         "past_median": F.percentile(x, F.lit(0.5)).over(past),
     })
+
+
+def customer_activity(
+    silver: DataFrame,
+    key: str = "customer_id",
+    lookback_rows: int = 10,
+    max_rows_per_key: int | None = None,
+) -> DataFrame:
+    """Adds velocity_1h, velocity_24h, time_since_last_txn and avg_amount_deviation.
+
+    * velocity_1h / velocity_24h: other rows of the customer whose whole epoch
+      second lies in [s - 3600, s] / [s - 86400, s]; same-second rows and copies
+      count each other.
+    * time_since_last_txn: whole minutes since the previous row in
+      (time, transaction id, ingest stamp) order; NULL on the first row.
+    * avg_amount_deviation: amount / mean amount of up to ``lookback_rows``
+      preceding rows; NULL without history or for a zero mean.
+
+    Ordinary customers use plain windows; customers above ``max_rows_per_key``
+    rows use the day-bucketed windows, so no task holds a hot customer's history.
+    """
+    limit = HOT_KEY_ROWS if max_rows_per_key is None else max_rows_per_key
+    normal, hot = split_hot_keys(silver, key, limit)
+    part = Window.partitionBy(key)
+    by_sec = part.orderBy(F.unix_seconds("transaction_timestamp"))
+    by_order = part.orderBy(*ORDER)
+    prev_ts = F.lag("transaction_timestamp").over(by_order)
+    prev_avg = F.avg("amount_clean").over(by_order.rowsBetween(-lookback_rows, -1))
+    out = (
+        normal.withColumn("velocity_1h", F.count(F.lit(1)).over(by_sec.rangeBetween(-3600, 0)) - 1)
+        .withColumn("velocity_24h", F.count(F.lit(1)).over(by_sec.rangeBetween(-DAY, 0)) - 1)
+        .withColumn("time_since_last_txn", F.timestamp_diff("MINUTE", prev_ts, F.col("transaction_timestamp")))
+        .withColumn("avg_amount_deviation", F.when(prev_avg != 0, F.col("amount_clean") / prev_avg))
+    )
+    if hot is not None:
+        out = out.unionByName(_customer_activity_bucketed(hot, key, DAY, lookback_rows))
+    return out
+
+
+def cumulative_count(rows: DataFrame, key: str, out: str, max_rows_per_key: int | None = None) -> DataFrame:
+    """Adds ``out`` = rows with the same ``key`` at or before this row's whole second, minus one.
+
+    NULL keys form one group. Keys above ``max_rows_per_key`` rows are counted
+    per day bucket plus a pre-aggregated prefix of earlier buckets.
+    """
+    limit = HOT_KEY_ROWS if max_rows_per_key is None else max_rows_per_key
+    normal, hot = split_hot_keys(rows, key, limit)
+    w = (Window.partitionBy(key).orderBy(F.unix_seconds("transaction_timestamp"))
+         .rangeBetween(Window.unboundedPreceding, 0))
+    result = normal.withColumn(out, F.count(F.lit(1)).over(w) - 1)
+    if hot is not None:
+        result = result.unionByName(_cumulative_count_bucketed(hot, key, out))
+    return result

@@ -12,6 +12,8 @@ the windows are computed once and a lost executor recomputes only a stage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,19 @@ def gold_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(gold_frame(spark, folder))
 
 
+def holdout_cutoff(spark: SparkSession, folder: str, holdout_days: int = DEFAULTS.holdout_days):
+    """Latest event time minus the holdout span. Gold has one row per silver row with the
+    same event time, so the cutoff is read from silver without computing any window."""
+    latest = silver_frame(spark, folder).agg(F.max("transaction_timestamp")).first()[0]
+    return None if latest is None else latest - dt.timedelta(days=holdout_days)
+
+
 def prepared_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(D.prepare(holdout(gold_checkpointed(spark, folder))))
+    """Gold rows at or after the cutoff, prepared for the detectors, computed once."""
+    cutoff = holdout_cutoff(spark, folder)
+    gold = gold_frame(spark, folder)
+    rows = gold.where(F.col("transaction_timestamp") >= F.lit(cutoff)) if cutoff else gold.limit(0)
+    return materialize(D.prepare(rows))
 
 
 def window_detectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,9 +24,24 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it yields fewer splits than task slots.
+
+    A large table arrives in many row groups and keeps its scan splits (no
+    shuffle, no cache); a small file written as one row group would otherwise
+    put all row-level cleansing into a single task. The spread copy is cached
+    so that filters stay above the exchange instead of being pushed back into
+    the single scan task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots).cache()
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transactions with the fixed 37-column text schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{folder.rstrip('/')}/raw_transactions.parquet")
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(f"{folder.rstrip('/')}/raw_transactions.parquet"))
 
 
 def read_watchlists(spark: SparkSession, folder: str) -> Watchlists:
