@@ -392,5 +392,3 @@ FROM th CROSS JOIN scores CROSS JOIN f GROUP BY q, threshold"""
 # Increments into empty tables append every silver row with a parseable ingest stamp.
 SILVER_INCREMENT = f"WITH {SILVER_CTE} SELECT * FROM silver WHERE ingested_at IS NOT NULL"
 GOLD_INCREMENT = f"WITH {GOLD_CTE} SELECT * FROM gold WHERE ingested_at IS NOT NULL"
-# Silver arriving in ingest order as micro-batches: every silver row once, as in a rebuild.
-GOLD_STREAM = GOLD_REBUILD
