@@ -30,3 +30,11 @@ def test_every_key_hot(spark, sf_small):
     out = history.customer_activity(silver, max_rows_per_key=0)
     cols = ["transaction_id", "ingested_at", "customer_id", "transaction_timestamp", "velocity_1h", "velocity_24h"]
     assert_same_rows(out.select(*cols), R.CUSTOMER_VELOCITY, sf_small)
+
+
+def test_past_amount_stats_on_hot_path(spark, sf_mid):
+    silver = silver_frame(spark, sf_mid)
+    out = history.past_amount_stats(silver, max_rows_per_key=30).select(
+        "transaction_id", "ingested_at", "customer_id", "transaction_timestamp",
+        "past_count", "past_mean", "past_std", "past_median")
+    assert_same_rows(out, R.CUSTOMER_PAST_AMOUNT_STATS, sf_mid)

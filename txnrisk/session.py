@@ -75,3 +75,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``txnrisk`` importable in Python workers (pandas UDFs), once per application.
+
+    The package is zipped on the driver and distributed with ``addPyFile``, as
+    ``--py-files`` would do at submit time.
+    """
+    import zipfile
+
+    import txnrisk
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(txnrisk.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="txnrisk-pyfiles-"), "txnrisk.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
