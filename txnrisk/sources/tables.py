@@ -19,8 +19,15 @@ from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA, conform
 Watchlists = namedtuple("Watchlists", ["bad_ips", "drop_houses", "target_bins"])
 
 
+def _utc(spark: SparkSession) -> None:
+    # Event times and stamps are zoneless wall-clock text; every job reads them as UTC.
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` inputs."""
+    _utc(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -41,6 +48,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transactions with the fixed 37-column text schema."""
+    _utc(spark)
     return spread(spark.read.schema(RAW_SCHEMA).parquet(f"{folder.rstrip('/')}/raw_transactions.parquet"))
 
 
