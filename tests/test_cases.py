@@ -182,3 +182,15 @@ def test_poisson_tail_accuracy(spark):
     for (k, lam), g in zip(cases, got):
         e = exact(k, lam)
         assert math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-300), (k, lam, g, e)
+
+
+def test_scored_publish_schema(spark, sf_small):
+    from txnrisk.plans.scoring import scored_publish
+    from txnrisk.schemas import SCORED_SCHEMA
+
+    out = scored_publish(spark, sf_small)
+    assert len(out.columns) == 91 and out.schema == SCORED_SCHEMA
+    rows = out.select("ip_address", "secure_ip_hash").limit(5).collect()
+    import hashlib
+
+    assert all(r.secure_ip_hash == hashlib.sha256(r.ip_address.encode()).hexdigest() for r in rows if r.ip_address)

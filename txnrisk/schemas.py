@@ -86,3 +86,26 @@ def conform(df, schema: StructType):
     from pyspark.sql import functions as F
 
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+# Columns the scoring run adds to gold in the published scored table.
+SCORED_EXTRA_TYPES = [
+    ("ai_fraud_score", DoubleType()), ("composite_risk_score", DoubleType()),
+    ("stat_zscore", DoubleType()), ("stat_modified_zscore", DoubleType()),
+    ("stat_amount_percentile", DoubleType()), ("stat_poisson_pvalue", DoubleType()),
+    ("stat_hour_deviation", DoubleType()), ("stat_mahalanobis_score", DoubleType()),
+    ("stat_cosine_similarity", DoubleType()), ("stat_behavior_entropy", DoubleType()),
+    ("stat_benford_hi_ratio", DoubleType()), ("stat_iso_score", DoubleType()),
+    ("stat_txns_last_1h", LongType()), ("stat_device_shared_users", LongType()),
+    ("stat_ip_shared_users", LongType()), ("stat_signal_count", LongType()),
+    ("stat_low_sample_size", LongType()), ("stat_is_iqr_anomaly", LongType()),
+    ("stat_is_zscore_anomaly", LongType()), ("stat_is_mad_anomaly", LongType()),
+    ("stat_is_top_percentile", LongType()), ("stat_is_velocity_anomaly", LongType()),
+    ("stat_is_poisson_anomaly", LongType()), ("stat_is_odd_hour", LongType()),
+    ("stat_is_round_amount", LongType()), ("stat_is_structuring", LongType()),
+    ("stat_is_maha_anomaly", LongType()), ("stat_is_high_entropy", LongType()),
+    ("stat_is_rare_behavior_path", LongType()), ("stat_is_benford_anomaly", LongType()),
+    ("stat_is_iso_anomaly", LongType()), ("stat_is_fraud_ring", LongType()),
+    ("risk_band", StringType()), ("risk_reason", StringType()),
+    ("final_ciso_decision", StringType()), ("secure_ip_hash", StringType()),
+]
+SCORED_SCHEMA = StructType(list(GOLD_SCHEMA.fields) + [StructField(n, t, True) for n, t in SCORED_EXTRA_TYPES])

@@ -74,7 +74,12 @@ def materialize(df: DataFrame) -> DataFrame:
     survives the loss of an executor.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # persisted first so that writing the checkpoint reads the computed blocks
+    # instead of running the plan a second time
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 _SHIPPED: set = set()
