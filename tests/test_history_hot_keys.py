@@ -38,3 +38,11 @@ def test_past_amount_stats_on_hot_path(spark, sf_mid):
         "transaction_id", "ingested_at", "customer_id", "transaction_timestamp",
         "past_count", "past_mean", "past_std", "past_median")
     assert_same_rows(out, R.CUSTOMER_PAST_AMOUNT_STATS, sf_mid)
+
+
+def test_gold_with_heavy_keys_matches_reference(spark, sf_mid):
+    from txnrisk.operators.gold import to_gold
+    from txnrisk.sources import read_watchlists
+
+    gold = to_gold(silver_frame(spark, sf_mid), *read_watchlists(spark, sf_mid), max_rows_per_key=25)
+    assert_same_rows(gold, R.GOLD_REBUILD, sf_mid)

@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from txnrisk.operators.features import add_row_features
-from txnrisk.operators.history import customer_activity, device_history
+from txnrisk.operators.history import HOT_KEY_ROWS, customer_activity, device_history, hot_key_sets
 from txnrisk.operators.rules import add_baseline_decision, add_watchlist_flags
 from txnrisk.schemas import GOLD_SCHEMA, conform
 
 
 def to_gold(silver: DataFrame, bad_ips: DataFrame, drop_houses: DataFrame, target_bins: DataFrame,
-            keep=()) -> DataFrame:
+            keep=(), max_rows_per_key: int = HOT_KEY_ROWS) -> DataFrame:
     """Gold rows, one per silver row, with the 19 feature, flag and decision columns.
 
     Plan: one exchange by (customer, day) for the customer windows, one by
     (device, day) for the device count, and broadcast joins for the three
     size-checked watchlists; row features are plain projections. Columns
-    named in ``keep`` are carried through after the gold columns.
+    named in ``keep`` are carried through after the gold columns. Customers and
+    devices with more than ``max_rows_per_key`` rows take the day-bucketed path.
     """
+    hot = hot_key_sets(silver, ["customer_id", "device_id"], max_rows_per_key)
     out = (
         silver.transform(add_row_features)
-        .transform(customer_activity)
-        .transform(device_history)
+        .transform(lambda df: customer_activity(df, hot=hot["customer_id"], known=True))
+        .transform(lambda df: device_history(df, hot=hot["device_id"], known=True))
         .transform(lambda df: add_watchlist_flags(df, bad_ips, drop_houses, target_bins))
         .transform(add_baseline_decision)
     )

@@ -39,17 +39,39 @@ def _key_id(key: str) -> Column:
     return F.when(F.col(key).isNull(), F.lit("\u0000")).otherwise(F.concat(F.lit("v"), F.col(key).cast("string")))
 
 
-def split_hot_keys(rows: DataFrame, key: str, max_rows_per_key: int = HOT_KEY_ROWS):
+def hot_key_sets(rows: DataFrame, keys, max_rows_per_key: int = HOT_KEY_ROWS) -> dict:
+    """{key: DataFrame of hot key identities, or None} for several key columns in one aggregate.
+
+    Rows per key come from a partial (map-side combined) grouping-sets
+    aggregate; a hot set has at most rows / max_rows_per_key entries.
+    """
+    keys = list(keys)
+    ids = [_key_id(k).alias(f"_hk{i}") for i, k in enumerate(keys)]
+    cols = [f"_hk{i}" for i in range(len(keys))]
+    counts = (
+        rows.select(*ids).groupingSets([[c] for c in cols], *cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_rows_per_key)
+        .cache()
+    )
+    present = counts.select(*[F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in cols]).first()
+    out = {}
+    for c, k in zip(cols, keys):
+        out[k] = counts.where(F.col(c).isNotNull()).select(F.col(c).alias("_hk")) if present[c] else None
+    return out
+
+
+def split_hot_keys(rows: DataFrame, key: str, max_rows_per_key: int = HOT_KEY_ROWS, hot: DataFrame | None = None,
+                   known: bool = False):
     """(rows of ordinary keys, rows of keys holding more than ``max_rows_per_key`` rows or None).
 
-    Rows per key come from a partial (map-side combined) aggregate. The hot-key
-    set has at most rows / max_rows_per_key entries, a proven bound, so it is
-    broadcast and neither side of the split is shuffled.
+    The hot-key set has at most rows / max_rows_per_key entries, a proven
+    bound, so it is broadcast and neither side of the split is shuffled. A set
+    found beforehand by ``hot_key_sets`` can be passed with ``known=True``.
     """
-    counts = rows.groupBy(_key_id(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > max_rows_per_key).select("_hk").cache()
-    if hot.count() == 0:
-        hot.unpersist()
+    if not known:
+        hot = hot_key_sets(rows, [key], max_rows_per_key)[key]
+    if hot is None:
         return rows, None
     tagged = rows.withColumn("_hk", _key_id(key))
     hot_b = F.broadcast(hot)
@@ -191,9 +213,9 @@ def _cumulative_count_bucketed(
     )
 
 
-def device_history(silver: DataFrame, max_rows_per_key: int | None = None) -> DataFrame:
+def device_history(silver: DataFrame, max_rows_per_key: int | None = None, **hot) -> DataFrame:
     """Adds device_risk_score: earlier and same-second rows on the device (rows, not customers)."""
-    return cumulative_count(silver, "device_id", "device_risk_score", max_rows_per_key)
+    return cumulative_count(silver, "device_id", "device_risk_score", max_rows_per_key, **hot)
 
 
 # Keys with more rows than this get their expanding median from a sorted
@@ -265,6 +287,7 @@ def customer_activity(
     key: str = "customer_id",
     lookback_rows: int = 10,
     max_rows_per_key: int | None = None,
+    **hot,
 ) -> DataFrame:
     """Adds velocity_1h, velocity_24h, time_since_last_txn and avg_amount_deviation.
 
@@ -280,7 +303,7 @@ def customer_activity(
     rows use the day-bucketed windows, so no task holds a hot customer's history.
     """
     limit = HOT_KEY_ROWS if max_rows_per_key is None else max_rows_per_key
-    normal, hot = split_hot_keys(silver, key, limit)
+    normal, hot = split_hot_keys(silver, key, limit, **hot)
     part = Window.partitionBy(key)
     by_sec = part.orderBy(F.unix_seconds("transaction_timestamp"))
     by_order = part.orderBy(*ORDER)
@@ -297,14 +320,14 @@ def customer_activity(
     return out
 
 
-def cumulative_count(rows: DataFrame, key: str, out: str, max_rows_per_key: int | None = None) -> DataFrame:
+def cumulative_count(rows: DataFrame, key: str, out: str, max_rows_per_key: int | None = None, **hot) -> DataFrame:
     """Adds ``out`` = rows with the same ``key`` at or before this row's whole second, minus one.
 
     NULL keys form one group. Keys above ``max_rows_per_key`` rows are counted
     per day bucket plus a pre-aggregated prefix of earlier buckets.
     """
     limit = HOT_KEY_ROWS if max_rows_per_key is None else max_rows_per_key
-    normal, hot = split_hot_keys(rows, key, limit)
+    normal, hot = split_hot_keys(rows, key, limit, **hot)
     w = (Window.partitionBy(key).orderBy(F.unix_seconds("transaction_timestamp"))
          .rangeBetween(Window.unboundedPreceding, 0))
     result = normal.withColumn(out, F.count(F.lit(1)).over(w) - 1)
