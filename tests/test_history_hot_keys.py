@@ -46,3 +46,16 @@ def test_gold_with_heavy_keys_matches_reference(spark, sf_mid):
 
     gold = to_gold(silver_frame(spark, sf_mid), *read_watchlists(spark, sf_mid), max_rows_per_key=25)
     assert_same_rows(gold, R.GOLD_REBUILD, sf_mid)
+
+
+def test_expanding_order_statistics_on_hot_path(spark, sf_mid):
+    from txnrisk.operators import detectors as D
+    from txnrisk.plans.scoring import prepared_holdout
+
+    stats = D.customer_window_stats(prepared_holdout(spark, sf_mid), max_rows_per_key=10)
+    keys = ["transaction_id", "ingested_at", "customer_key", "transaction_timestamp", "amount_clean"]
+    assert_same_rows(stats.select(*keys, "stat_is_iqr_anomaly"), R.AMOUNT_IQR_OUTLIERS, sf_mid)
+    assert_same_rows(stats.select(*keys, "stat_modified_zscore", "stat_is_mad_anomaly"), R.AMOUNT_MAD_SCORE, sf_mid)
+    assert_same_rows(stats.select(*keys, "stat_amount_percentile", "stat_is_top_percentile"),
+                     R.AMOUNT_RUNNING_PERCENTILE, sf_mid)
+    assert_same_rows(stats.select(*keys, "stat_zscore", "stat_is_zscore_anomaly"), R.AMOUNT_ZSCORE, sf_mid)

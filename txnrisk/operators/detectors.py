@@ -61,7 +61,81 @@ def customer_totals(prep: DataFrame) -> DataFrame:
     )
 
 
-def customer_window_stats(prep: DataFrame, cfg=DEFAULTS) -> DataFrame:
+# Customers with more holdout rows than this get their expanding quantiles from
+# one sorted pass instead of windowed percentiles that re-sort the frame per row.
+ORDER_STATS_PASS_ROWS = 2_000
+
+
+def _interpolated(sorted_vals, q):
+    n = len(sorted_vals)
+    if n == 0:
+        return float("nan")
+    pos = q * (n - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    if lo == hi:
+        return sorted_vals[lo]
+    return (hi - pos) * sorted_vals[lo] + (pos - lo) * sorted_vals[hi]
+
+
+def _running_order_stats(pdf):
+    """Expanding quartiles, median, MAD and running share for one customer's rows."""
+    import bisect
+
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.assign(_has_ing=pdf["ingested_at"].notna()).sort_values(
+        ["transaction_timestamp", "transaction_id", "_has_ing", "ingested_at"], kind="mergesort")
+    prefix, devs = [], []
+    out = {"_q1": [], "_q3": [], "_median": [], "_mad": [], "_share": []}
+    for i, v in enumerate(pdf["amount_clean"].to_numpy(dtype=float)):
+        q1, q3, med = (_interpolated(prefix, q) for q in (0.25, 0.75, 0.5))
+        out["_q1"].append(q1)
+        out["_q3"].append(q3)
+        out["_median"].append(med)
+        out["_mad"].append(_interpolated(devs, 0.5))
+        bisect.insort(prefix, v)
+        out["_share"].append(bisect.bisect_right(prefix, v) / (i + 1))
+        if not np.isnan(med):
+            bisect.insort(devs, abs(v - med))
+    return pd.DataFrame({"_rid": pdf["_rid"].to_numpy(), **{k: np.array(x, dtype=float) for k, x in out.items()}})
+
+
+def _order_stats(prep: DataFrame, max_rows_per_key: int) -> DataFrame:
+    """Adds _q (array of q1, q3), _median, _mad and stat_amount_percentile per row."""
+    from txnrisk.operators.history import split_hot_keys
+    from txnrisk.session import materialize, ship_package
+
+    w = Window.partitionBy(KEY).orderBy(*ORDER)
+    past = w.rowsBetween(Window.unboundedPreceding, -1)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    x = F.col("amount_clean")
+    normal, hot = split_hot_keys(prep, KEY, max_rows_per_key)
+    out = normal.withColumns({
+        "_q": F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).over(past),
+        "_median": F.percentile(x, F.lit(0.5)).over(past),
+        "_run_amounts": F.collect_list(x).over(run),
+        "_rn0": F.row_number().over(w),
+    })
+    out = out.withColumn("_mad", F.percentile(F.abs(x - F.col("_median")), F.lit(0.5)).over(past))
+    out = out.withColumn(
+        "stat_amount_percentile", (F.size(F.filter("_run_amounts", lambda v: v <= x)) / F.col("_rn0")).cast("double")
+    ).drop("_run_amounts", "_rn0")
+    if hot is None:
+        return out
+    ship_package(prep.sparkSession)
+    # ids are fixed by a checkpoint so that both sides of the join-back see the same ones
+    ided = materialize(hot.withColumn("_rid", F.monotonically_increasing_id()))
+    stats = ided.select(KEY, "_rid", *ORDER, "amount_clean").groupBy(KEY).applyInPandas(
+        _running_order_stats, "_rid long, _q1 double, _q3 double, _median double, _mad double, _share double")
+    nan_null = {c: F.when(~F.isnan(c), F.col(c)) for c in ("_q1", "_q3", "_median", "_mad")}
+    stats = stats.withColumns(nan_null).select(
+        "_rid", F.when(F.col("_q1").isNotNull(), F.array("_q1", "_q3")).alias("_q"), "_median", "_mad",
+        F.col("_share").alias("stat_amount_percentile"))
+    return out.unionByName(ided.join(stats, "_rid").drop("_rid"))
+
+
+def customer_window_stats(prep: DataFrame, cfg=DEFAULTS, max_rows_per_key: int = ORDER_STATS_PASS_ROWS) -> DataFrame:
     """Adds every per-customer, earlier-rows statistic and its flag.
 
     Columns: rows_in_window, stat_low_sample_size, IQR, z-score, MAD, running
@@ -76,14 +150,11 @@ def customer_window_stats(prep: DataFrame, cfg=DEFAULTS) -> DataFrame:
     micros = F.unix_micros("transaction_timestamp")
     before_hour = Window.partitionBy(KEY).orderBy(micros).rangeBetween(Window.unboundedPreceding, -3_600_000_000)
 
-    out = prep.join(customer_totals(prep), KEY, "left")
+    out = _order_stats(prep.join(customer_totals(prep), KEY, "left"), max_rows_per_key)
     out = out.withColumns({
         "_rn": F.row_number().over(w),
-        "_q": F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).over(past),
         "_mean": F.avg(x).over(past),
         "_std": F.stddev_samp(x).over(past),
-        "_median": F.percentile(x, F.lit(0.5)).over(past),
-        "_run_amounts": F.collect_list(x).over(run),
         "_old": F.count(F.lit(1)).over(before_hour),
         "_first_ts": F.first("transaction_timestamp").over(run),
         "_prev_ts": F.lag("transaction_timestamp").over(w),
@@ -92,15 +163,11 @@ def customer_window_stats(prep: DataFrame, cfg=DEFAULTS) -> DataFrame:
         "_mean_b": F.avg(b).over(past),
         "_prev_merchant": F.lag("merchant_name").over(w),
     })
-    # MAD: each deviation is frozen against the median of its own time
-    out = out.withColumn("_dev", F.abs(x - F.col("_median")))
-    out = out.withColumn("_mad", F.percentile(F.col("_dev"), F.lit(0.5)).over(past))
-
+    # MAD: each deviation is frozen against the median of its own time (see _order_stats)
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     zscore = F.when(F.col("_std") > 0, (x - F.col("_mean")) / F.col("_std")).otherwise(0.0)
     mod_z = F.when(F.col("_median").isNotNull() & (F.col("_mad") > 0),
                    0.6745 * (x - F.col("_median")) / F.col("_mad")).otherwise(0.0)
-    share = F.size(F.filter("_run_amounts", lambda v: v <= x)) / F.col("_rn")
     burst = (F.col("_rn") - F.col("_old")).cast("long")
     n_prev = (F.col("_rn") - 1).cast("double")
     span_h = F.when(F.col("_rn") > 2, (F.unix_micros("_prev_ts") - F.unix_micros("_first_ts")) / 3.6e9).otherwise(0.0)
@@ -119,7 +186,6 @@ def customer_window_stats(prep: DataFrame, cfg=DEFAULTS) -> DataFrame:
                                      & (x > q3 + 1.5 * (q3 - q1))),
         "stat_zscore": zscore,
         "stat_modified_zscore": mod_z,
-        "stat_amount_percentile": share.cast("double"),
         "stat_txns_last_1h": burst,
         "stat_hour_deviation": hour_dev,
         "stat_cosine_similarity": cosine,
