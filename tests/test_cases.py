@@ -194,3 +194,30 @@ def test_scored_publish_schema(spark, sf_small):
     import hashlib
 
     assert all(r.secure_ip_hash == hashlib.sha256(r.ip_address.encode()).hexdigest() for r in rows if r.ip_address)
+
+
+def test_customer_risk_profile_matches_brute_force(spark, sf_small):
+    from txnrisk.operators.reports import customer_risk_profile
+    from txnrisk.plans.scoring import scored_frame
+
+    scored = scored_frame(spark, sf_small)
+    got = {r.customer_key: r for r in customer_risk_profile(scored).collect()}
+    rows = scored.select("customer_key", "is_fraud", "final_ciso_decision", "amount_clean",
+                         "composite_risk_score", "ai_fraud_score", "stat_signal_count").collect()
+    want = {}
+    for r in rows:
+        w = want.setdefault(r.customer_key, dict(n=0, f=0, b=0, c=0, amt=0.0, mx=-1.0, ai=0.0, s=0))
+        w["n"] += 1
+        w["f"] += r.is_fraud == 1
+        w["b"] += r.final_ciso_decision == "DEFCON 1: CRITICAL BLOCK"
+        w["c"] += r.final_ciso_decision == "DEFCON 2: REQUIRE OTP"
+        w["amt"] += r.amount_clean
+        w["mx"] = max(w["mx"], r.composite_risk_score)
+        w["ai"] += r.ai_fraud_score
+        w["s"] += r.stat_signal_count
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.transactions, g.frauds, g.blocked, g.challenged) == (w["n"], w["f"], w["b"], w["c"])
+        assert math.isclose(g.amount, w["amt"], rel_tol=1e-9) and g.max_composite_risk_score == w["mx"]
+        assert math.isclose(g.mean_ai_fraud_score, w["ai"] / w["n"], rel_tol=1e-9) and g.signals == w["s"]

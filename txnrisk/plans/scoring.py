@@ -291,3 +291,8 @@ def scored_publish(spark: SparkSession, folder: str, salt: str = "", drop_raw_ip
     path = f"{work_dir(spark, 'scored')}/scored"
     replace_table(scored, path, SCORED_SCHEMA)
     return spark.read.schema(SCORED_SCHEMA).parquet(path)
+
+
+def customer_risk_profile(spark, folder):
+    """Case-review queue: per-customer totals of the scored holdout, highest peak risk first."""
+    return reports.customer_risk_profile(scored_frame(spark, folder))
