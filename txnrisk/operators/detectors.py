@@ -270,7 +270,9 @@ def mahalanobis(df: DataFrame, quantile: float = DEFAULTS.maha_quantile, eps: fl
     taken on the driver, and the quadratic form is a column expression.
     """
     cols = list(MAHA_COLUMNS)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull() & F.col(cols[2]).isNotNull())
+            .alias("n_scored")]
     for c in cols:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
     for i, a in enumerate(cols):
@@ -291,7 +293,9 @@ def mahalanobis(df: DataFrame, quantile: float = DEFAULTS.maha_quantile, eps: fl
         d = [(F.col(c) - F.lit(mom[f"m_{c}"])) / F.lit(scale[i]) for i, c in enumerate(cols)]
         quad = sum(F.lit(float(pinv[i, j])) * d[i] * d[j] for i in range(k) for j in range(k))
         scored = df.withColumn("stat_mahalanobis_score", F.sqrt(F.greatest(quad, F.lit(0.0))))
-    thr = exact_quantiles(scored, "stat_mahalanobis_score", [quantile])[quantile]
+    # a row has a score exactly when its three inputs are present (all rows once prepared)
+    known = mom["n_scored"] if mom["n"] is not None and mom["n"] >= 2 else None
+    thr = exact_quantiles(scored, "stat_mahalanobis_score", [quantile], non_null_rows=known)[quantile]
     return scored.withColumn(
         "stat_is_maha_anomaly",
         _flag(F.col("stat_mahalanobis_score") > F.lit(thr)) if thr is not None else F.lit(0).cast("long"),

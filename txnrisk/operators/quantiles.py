@@ -29,11 +29,14 @@ def _interpolate(sorted_counts, below: int, r: int):
 
 
 def exact_quantiles(df: DataFrame, column: str, levels, max_exact_rows: int = MAX_EXACT_ROWS,
-                    accuracy: int = REFINE_ACCURACY) -> dict:
-    """{q: value at position q(n-1) of the sorted non-NULL values, interpolated linearly}."""
+                    accuracy: int = REFINE_ACCURACY, non_null_rows: int | None = None) -> dict:
+    """{q: value at position q(n-1) of the sorted non-NULL values, interpolated linearly}.
+
+    ``non_null_rows`` may pass an already known count of non-NULL values.
+    """
     levels = [float(q) for q in levels]
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
+    n = vals.count() if non_null_rows is None else non_null_rows
     if n == 0:
         return {q: None for q in levels}
     if n <= max_exact_rows:
