@@ -39,18 +39,16 @@ def apply_recommended(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only where it is unset
-    (local runs and tests) a fresh local folder is created and registered.
+    A cluster must name shared storage there: its executors cannot see a folder of the
+    driver's machine. Only a local session without the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
-    current = None
-    try:
-        current = sc.getCheckpointDir()
-    except AttributeError:
-        current = None
+    current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="txnrisk-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -58,28 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one job run."""
-    base = checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/txnrisk-{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the shared checkpoint folder for one job run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/txnrisk-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Compute ``df`` once, as a Parquet table in the shared checkpoint folder, and read it back.
 
-    Used before an intermediate result is read by several global passes
-    (quantiles, moments, model fitting), so that it is computed once and
-    survives the loss of an executor.
+    Used before an intermediate result is read by several passes. The table survives the
+    loss of an executor, cuts the lineage, and later passes read only the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    # persisted first so that writing the checkpoint reads the computed blocks
-    # instead of running the plan a second time
-    df = df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set = set()
