@@ -28,11 +28,10 @@ def id_remainder(n: int) -> Column:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes, each with its place in its shard."""
-    docs = shard_by_bytes(table(spark, folder, "documents").select("doc_id", "text"))
-    return docs.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
-    )
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    # the checksum is taken first, so that the exchange between shards carries no texts
+    summed = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return shard_by_bytes(summed).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
