@@ -25,28 +25,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|menu|navbar|navigation|nav|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|comments?|replies|disqus|share|social|related|complementary|contentinfo|search|login)(?:$|[\s_-])", re.I)
 #: Elements that hold an article.
 HOLDERS = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, holder) for each block; holder is the number of the article it stands in, or 0."""
+    """Collects (text, tags, holder, element) for each block; holder is the number of the article it stands in, or 0."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, str]] = []
+        self.block = ""
         self.open: list[tuple[str, bool]] = []  # (element, whether it hides its text)
         self.hidden, self.tags, self.holder, self.holders = 0, 0, 0, 0
         self.text: list[str] = []
 
     def end_block(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.tags, self.holder))
+            self.lines.append((line, self.tags, self.holder, self.block))
             self.tags = 0
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
+        self.tags += not self.hidden
         if tag in BLOCKS:
             self.end_block()
+            self.block = tag
         if tag in VOID:
             return
         inside = any(t in HOLDERS for t, _ in self.open)
@@ -66,7 +69,7 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self.tags += not self.hidden
         if tag in BLOCKS:
             self.end_block()
         if not any(t == tag for t, _ in reversed(self.open)):
@@ -97,9 +100,10 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The article's blocks, white space made single, joined by one space; empty if there are none.
 
-    Lines divide into those above and below a threshold, the spread of the smoothed ratios. Of the articles
+    Lines divide into those above and below a threshold, half the spread or mean of the smoothed ratios. Of the articles
     on the page, or of the page itself if it marks none, the one with the most text above the threshold is kept
-    from its first block to its last: short lines between or around long ones belong to it.
+    from its first block to its last: short lines between or around long ones belong to it. Where no article
+    is marked, it begins with the headings above the first line over the threshold.
     """
     page = PageLines()
     page.feed(html or "")
@@ -107,19 +111,22 @@ def main_text(html: str | None) -> str:
     page.end_block()
     if not page.lines:
         return ""
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
+    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, *_ in page.lines]))
+    content = ratios >= min(ratios.std(), ratios.mean()) / 2
     sums: dict[int, int] = {}
-    for (text, _, holder), yes in zip(page.lines, content):
+    for (text, _, holder, _), yes in zip(page.lines, content):
         if holder or not page.holders:
             sums[holder] = sums.get(holder, 0) + len(text) * int(yes)
     if not sums:
         return ""
     best = max(sums, key=lambda h: sums[h])
-    region = [i for i, (_, _, holder) in enumerate(page.lines) if holder == best]
+    region = [i for i, (_, _, holder, _) in enumerate(page.lines) if holder == best]
     if not page.holders:
         dense = np.flatnonzero(content)
-        region = range(dense[0], dense[-1] + 1) if len(dense) else region
+        start = dense[0]
+        while start and page.lines[start - 1][3] in HEADINGS:
+            start -= 1
+        region = range(start, dense[-1] + 1)
     return " ".join(page.lines[i][0] for i in region)
 
 

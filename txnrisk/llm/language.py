@@ -128,7 +128,9 @@ def learn_languages(labelled: DataFrame, pieces: list[str], most_rows: int = 4_0
     of the sample's words. Spark sums the words by language and spreads each round over them.
     """
     ship_package(labelled.sparkSession)
-    sample = labelled.where("lang is not null").select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = labelled.where("lang is not null").select("doc_id", "text", "lang")
+    first = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    sample = known.join(F.broadcast(first), "doc_id", "left_semi")
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -118,14 +118,16 @@ def plan_mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1,
     left = {g: taken[g] - rounds[g] * n for g, n in words.items()}
     low = dict.fromkeys(words, "")
     once_more = []  # (group, from key, below key, largest size): the documents that are taken once more
-    for _ in range(top_ups + 1):
+    for turn in range(top_ups + 1):
         want = {g: [n] for g, n in left.items() if n > 0}
         if not want:
             break
-        limits = spark.createDataFrame([(g, low[g], left[g]) for g in want], "group string, low string, most long")
-        rows = slim.join(F.broadcast(limits), "group").where("key >= low and weight <= most")
-        for g, [(cut, below)] in find_cuts(rows, want, nearest=False, step=2).items():
-            once_more.append((g, low[g], cut, left[g]))
+        last = turn == top_ups  # now a document may also be taken if that overshoots by less than is missing
+        most = {g: 2 * left[g] - 1 if last else left[g] if turn else words[g] for g in want}
+        limits = spark.createDataFrame([(g, low[g], most[g]) for g in want], "group string, low string, most long")
+        rows = slim.join(F.broadcast(limits), "group").where("key >= low and weight > 0 and weight <= most")
+        for g, [(cut, below)] in find_cuts(rows, want, nearest=last, step=2).items():
+            once_more.append((g, low[g], cut, most[g]))
             low[g], left[g] = max(low[g], cut), left[g] - below
 
     # both tables have a few rows for each pattern

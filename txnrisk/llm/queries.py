@@ -58,8 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a model that learned from the labels of four fifths of the ids."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", id_remainder(5) == 0)
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(id_remainder(5) != 0)
-    model = learn_toxicity(docs.join(labels, "doc_id"))
-    scored = score_toxicity(docs, model)
+    scored = score_toxicity(docs, learn_toxicity(docs, labels))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

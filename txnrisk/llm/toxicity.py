@@ -185,17 +185,18 @@ def _lexicon(sample: DataFrame, toxic: int, clean: int, most: int) -> list[str]:
     return list(found)
 
 
-def learn_toxicity(labelled: DataFrame, most_rows: int = 20_000, most_entries: int = 2_000) -> ToxicityModel:
-    """A model from rows (doc_id, text, toxic 0 or 1); rows without a label have no effect.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_entries: int = 2_000) -> ToxicityModel:
+    """A model from documents (doc_id, text) and labels (doc_id, toxic 0 or 1); other labels have no effect.
 
-    It learns from at most ``most_rows`` rows, those that come first by a hash of their id, and keeps at most
+    It learns from at most ``most_rows`` labels, those that come first by a hash of their id, and keeps at most
     ``most_entries`` lexicon entries. Each entry is weighed once as spelled and once with an error, so that a
     misspelling which is common in clean texts does not count. Without rows of both labels every score is low.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    ship_package(docs.sparkSession)
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     # copies of one text would make its rare words look common
-    sample = materialize(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).dropDuplicates(["text"])).repartition(32)
+    sample = materialize(rows.dropDuplicates(["text"])).repartition(32)
     total = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return ToxicityModel({})
