@@ -19,8 +19,7 @@ from txnrisk.session import materialize
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below one half, by a model learned from all labels of these documents."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 
