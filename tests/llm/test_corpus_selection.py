@@ -1,6 +1,5 @@
 """Sharding, mixing, near duplicates and benchmark passages, against exact small computations."""
 
-import math
 import random
 
 import numpy as np
@@ -64,11 +63,13 @@ def test_flow_reads_fresh_words_before_repeating():
 def test_mix_meets_targets_with_whole_documents(docs):
     plan = plan_mix(docs, F.array("source"))
     taken: dict = {}
+    largest: dict = {}
     for r in plan.documents.collect():
+        largest[r["source"]] = max(largest.get(r["source"], 0), r["size"])
         assert 0 <= r["copies"] <= 2 and r["size"] == len((r["text"] or "").split())
         taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * r["copies"]
     for s, target in plan.targets.items():
-        assert math.isclose(taken[s], target, rel_tol=0.1), s
+        assert abs(taken[s] - target) <= (largest[s] / 2 if s is None else 0.05 * target), s
     assert mix(docs, F.array("source")).columns == docs.columns
 
 

@@ -54,7 +54,7 @@ def seed_hashes(words: np.ndarray, mask: str, salt: int) -> np.ndarray:
     return total
 
 
-def _blocks(batches: Iterator[pd.DataFrame], column: str, letters: int = 1_000_000) -> Iterator[tuple[np.ndarray, list[str]]]:
+def _blocks(batches: Iterator[pd.DataFrame], column: str, letters: int = 250_000) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Ids and texts in blocks of about so many letters; a text is never cut."""
     for batch in batches:
         texts = batch["text"].fillna("").tolist()

@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
 from txnrisk.session import materialize, ship_package
@@ -120,7 +118,7 @@ class ToxicityModel:
 
     def matches(self, words: list[str]) -> dict[str, tuple[str, int]]:
         """The words that match an entry."""
-        if len(self.cache) > 500_000:
+        if len(self.cache) > 100_000:
             self.cache.clear()
         found = {}
         for w in set(words):
@@ -165,24 +163,30 @@ class ToxicityModel:
 def _lexicon(sample: DataFrame, toxic: int, clean: int, most: int) -> list[str]:
     """Words, and beginnings of at least 4 letters, that stand mostly in toxic texts."""
 
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            counts: tuple[Counter, Counter] = Counter(), Counter()
-            for text, label in zip(b["text"], b["toxic"]):
-                words = set(WORD.findall((text or "").lower()))
-                counts[label].update({w for w in words if len(w) > 2} | {f"{w[:n]}*" for w in words for n in range(4, min(len(w), 10))})
-            yield pd.DataFrame([(e, counts[1][e], counts[0][e]) for e in counts[0].keys() | counts[1].keys()], columns=["entry", "toxic", "clean"])
-
-    need = max(4, toxic // 400)
-    ratio = F.log(((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1)))
-    sums = sample.mapInPandas(parts, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    rows = sums.where(F.col("toxic") >= need).withColumn("ratio", ratio).where("ratio > 3").orderBy(F.desc(F.col("ratio") * F.sqrt("toxic")), "entry").limit(most).collect()
-    found: dict[str, int] = {}
-    for r in rows:  # the strongest first; what it covers adds nothing
-        stem = r["entry"].rstrip("*")
-        if not any(stem[:n] + "*" in found for n in range(4, len(stem) + 1)):
-            found[r["entry"]] = r["toxic"]
-    return list(found)
+    def count(label: int, among: frozenset[str] | None = None) -> DataFrame:
+        """In how many of the label's texts each entry stands; only entries of ``among`` if it is given."""
+
+        def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                counts: Counter = Counter()
+                for text in b["text"]:
+                    words = set(WORD.findall((text or "").lower()))
+                    entries = {w for w in words if len(w) > 2} | {f"{w[:n]}*" for w in words for n in range(4, min(len(w), 10))}
+                    counts.update(entries if among is None else entries & among)
+                yield pd.DataFrame(counts.items(), columns=["entry", "n"])
+
+        return sample.where(F.col("toxic") == label).mapInPandas(parts, "entry string, n long").groupBy("entry").agg(F.sum("n").alias("n"))
+
+    # the sample bounds both tables
+    often = {r["entry"]: r["n"] for r in count(1).where(F.col("n") >= max(4, toxic // 400)).collect()}
+    other = {r["entry"]: r["n"] for r in count(0, frozenset(often)).collect()}
+    ratio = {e: float(np.log((n + 0.5) / (toxic + 1)) - np.log((other.get(e, 0) + 0.5) / (clean + 1))) for e, n in often.items()}
+    best = sorted((e for e in often if ratio[e] > 3), key=lambda e: (-ratio[e] * often[e] ** 0.5, e))[:most]
+    found: list[str] = []
+    for e in best:  # the strongest first; what a beginning covers adds nothing
+        if not any(e[:n] + "*" in found for n in range(4, len(e.rstrip("*")) + 1)):
+            found.append(e)
+    return found
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_entries: int = 2_000) -> ToxicityModel:
@@ -192,6 +196,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000,
     ``most_entries`` lexicon entries. Each entry is weighed once as spelled and once with an error, so that a
     misspelling which is common in clean texts does not count. Without rows of both labels every score is low.
     """
+    # imported here because Python workers load this module too, and have no use for these
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
     ship_package(docs.sparkSession)
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
