@@ -41,17 +41,17 @@ def test_forest_with_pool_sampling_is_stable(spark):
     assert a == b and a["t99999"] == max(a.values())
 
 
-def test_exact_quantile_paths_agree(spark):
-    df = spark.range(0, 5001).select((F.col("id") % 977 * 1.5).alias("v"))
+@pytest.mark.parametrize("value", ["id % 977 * 1.5", "if(id % 3 = 0, id, 7)", "exp(id / 10)", "-1.0", "if(id = 5, NULL, sqrt(id) - 30)"])
+def test_exact_quantiles(spark, value):
+    df = spark.range(0, 5001).select(F.expr(value).cast("double").alias("v")).where("v is not null")
     levels = [0.0, 0.25, 0.5, 0.8, 0.99, 1.0]
-    small = exact_quantiles(df, "v", levels)
-    large = exact_quantiles(df, "v", levels, max_exact_rows=0, accuracy=200)
+    exact = exact_quantiles(df, "v", levels)
     vals = sorted(r.v for r in df.collect())
     for q in levels:
         pos = q * (len(vals) - 1)
         lo, hi = int(np.floor(pos)), int(np.ceil(pos))
         want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
-        assert small[q] == pytest.approx(want) and large[q] == pytest.approx(want)
+        assert exact[q] == pytest.approx(want)
     approx = approx_quantiles(df, "v", levels, rank_error=0.001)
     for q in levels:
         rank = sum(1 for v in vals if v <= approx[q])
@@ -76,7 +76,7 @@ def test_class_weights_balance(spark, sf_small):
 
 
 def test_model_quality_save_load_and_attribution(spark, sf_mid):
-    split = PM.split_gold(spark, sf_mid)
+    split = PM.split_features(spark, sf_mid)
     model = M.fit(split.where(F.col("split") == "train"))
     holdout = split.where(F.col("split") == "holdout").drop("split", "cutoff")
     scored = M.score(model, holdout).where(F.col("is_fraud").isNotNull())

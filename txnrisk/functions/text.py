@@ -27,13 +27,13 @@ def title_case(c) -> Column:
     """Upper-case each letter that starts a word, lower-case every other letter.
 
     A word starts at the beginning of the text or after any character that is
-    neither a letter nor a digit (white space, '-', '/', '.', ...), so
+    neither a letter, an accent mark nor a digit (white space, '-', '/', '.', ...), so
     ``ANN-MARIE o'neil`` gives ``Ann-Marie O'Neil``. Spark's ``initcap`` only
     starts words after a space, so a marker and a space are inserted after
     every other separator, ``initcap`` runs, and the insertions are removed.
     Every step is a code-generated string function.
     """
-    spaced = F.regexp_replace(_col(c), r"([^\p{L}\p{N} ])", "$1" + _WORD_MARK + " ")
+    spaced = F.regexp_replace(_col(c), r"([^\p{L}\p{M}\p{N} ])", "$1" + _WORD_MARK + " ")
     return F.regexp_replace(F.initcap(spaced), _WORD_MARK + " ", "")
 
 

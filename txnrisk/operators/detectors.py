@@ -238,20 +238,18 @@ def ring_sizes(df: DataFrame, ring_size: int = DEFAULTS.ring_size) -> DataFrame:
 
 
 def approx_ring_sizes(df: DataFrame, ring_size: int = DEFAULTS.ring_size, rsd: float = 0.01,
-                      exact_below: int = 16) -> DataFrame:
-    """As ``ring_sizes`` but with HyperLogLog++ counts; keys whose estimate is at most
-    ``exact_below`` are recounted exactly, so small counts and the flag are exact."""
+                      sketch_rows: int = 10_000) -> DataFrame:
+    """As ``ring_sizes``, but keys with more than ``sketch_rows`` rows are counted by a HyperLogLog++ sketch.
+
+    A sketch costs more than the few customers of an ordinary key, which are counted exactly.
+    """
     out = df
     for key, name in (("device_id", "stat_device_shared_users"), ("ip_address", "stat_ip_shared_users")):
-        keyed = df.where(F.col(key).isNotNull())
-        approx = keyed.groupBy(key).agg(F.approx_count_distinct("customer_id", rsd).alias("_approx"))
-        small = approx.where(F.col("_approx") <= exact_below).select(key)
-        exact = (
-            keyed.join(small, key, "left_semi").select(key, "customer_id").distinct()
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_exact"))
-        )
-        counts = approx.join(exact, key, "left").select(
-            key, F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias(name))
+        pairs = df.where(F.col(key).isNotNull()).groupBy(key, "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+        keys = pairs.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count("customer_id").alias("_exact"))
+        heavy = df.join(keys.where(F.col("_rows") > sketch_rows).select(key), key, "left_semi")
+        sketched = heavy.groupBy(key).agg(F.approx_count_distinct("customer_id", rsd).alias("_approx"))
+        counts = keys.join(sketched, key, "left").select(key, F.coalesce("_approx", "_exact").cast("long").alias(name))
         out = out.join(counts, key, "left")
     return out.withColumn(
         "stat_is_fraud_ring",

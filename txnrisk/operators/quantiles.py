@@ -1,10 +1,7 @@
 """Global quantiles of one column: exact with linear interpolation, or approximate.
 
-Exact quantiles use Spark's ``percentile`` aggregate while the input is small
-enough for its final merge (which holds every distinct value in one task).
-Beyond that an approximate sketch brackets each target rank and only the
-values inside the bracket are counted exactly, so no task or driver ever
-holds more than the bracket.
+Exact quantiles count values in equal ranges between the smallest and the largest value, and then only inside
+the ranges that hold a wanted rank. Every pass serves all levels, tasks send counts only, and ties cost nothing.
 """
 
 from __future__ import annotations
@@ -14,61 +11,54 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_EXACT_ROWS = 5_000_000
-REFINE_ACCURACY = 1_000_000
-
-
-def _interpolate(sorted_counts, below: int, r: int):
-    """Value at 0-based rank r from (value, count) pairs that start at rank ``below``."""
-    pos = below
-    for v, c in sorted_counts:
-        if r < pos + c:
-            return v
-        pos += c
-    return None
-
-
-def exact_quantiles(df: DataFrame, column: str, levels, max_exact_rows: int = MAX_EXACT_ROWS,
-                    accuracy: int = REFINE_ACCURACY, non_null_rows: int | None = None) -> dict:
+RANGES = 1_024
+
+
+def values_at_ranks(values: DataFrame, ranks: set[int]) -> dict[int, float]:
+    """{rank: value} for 0-based ranks among the non-NULL numbers ``v`` in sorted order."""
+    low, high = values.agg(F.min("v"), F.max("v")).first()
+    found: dict[int, float] = {}
+    # ranges that still hold a wanted rank: (low, high, values below) -> ranks
+    wanted = {(low, high, 0): sorted(ranks)}
+    while wanted:
+        for (a, b, _), inside in list(wanted.items()):
+            if a == b:
+                found.update(dict.fromkeys(inside, a))
+        wanted = {k: r for k, r in wanted.items() if k[0] < k[1]}
+        if not wanted:
+            break
+        part = F.lit(None)
+        for i, (a, b, _) in enumerate(wanted):
+            # halves are subtracted because the whole width may be no finite number
+            share = (F.col("v") / 2 - a / 2) / (b / 2 - a / 2)
+            cell = F.least(F.floor(share * RANGES), F.lit(RANGES - 1))
+            part = F.when(F.col("v").between(a, b), cell + i * RANGES).otherwise(part)
+        counts = values.select("v", part.alias("part")).where("part is not null").groupBy("part").agg(
+            F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("part").collect()
+        narrower = {}
+        for i, ((_, _, below), inside) in enumerate(wanted.items()):
+            for r in counts:
+                if r["part"] // RANGES == i:
+                    if here := [x for x in inside if below <= x < below + r["n"]]:
+                        narrower[r["low"], r["high"], below] = here
+                    below += r["n"]
+        wanted = narrower
+    return found
+
+
+def exact_quantiles(df: DataFrame, column: str, levels, non_null_rows: int | None = None) -> dict:
     """{q: value at position q(n-1) of the sorted non-NULL values, interpolated linearly}.
 
-    ``non_null_rows`` may pass an already known count of non-NULL values.
+    ``df`` is read several times and should be stored. ``non_null_rows`` may pass an already known count.
     """
     levels = [float(q) for q in levels]
-    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count() if non_null_rows is None else non_null_rows
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = values.count() if non_null_rows is None else non_null_rows
     if n == 0:
         return {q: None for q in levels}
-    if n <= max_exact_rows:
-        row = vals.agg(F.percentile("v", F.array(*[F.lit(q) for q in levels])).alias("p")).first()
-        return dict(zip(levels, row["p"]))
-
-    slack = 2.0 * n / accuracy + 2
-    ranks = {q: (math.floor(q * (n - 1)), math.ceil(q * (n - 1))) for q in levels}
-    bracket_levels = []
-    for q, (r0, r1) in ranks.items():
-        bracket_levels += [max(0.0, (r0 - slack) / (n - 1)), min(1.0, (r1 + slack) / (n - 1))]
-    bounds = vals.agg(
-        F.percentile_approx("v", F.array(*[F.lit(x) for x in bracket_levels]), accuracy).alias("b")
-    ).first()["b"]
-    out = {}
-    for i, q in enumerate(levels):
-        lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        below = vals.where(F.col("v") < lo).count()
-        band = (
-            vals.where(F.col("v").between(lo, hi)).groupBy("v").count().orderBy("v").collect()
-        )
-        pairs = [(r["v"], r["count"]) for r in band]
-        r0, r1 = ranks[q]
-        v0, v1 = _interpolate(pairs, below, r0), _interpolate(pairs, below, r1)
-        if v0 is None or v1 is None or r0 < below:
-            # bracket missed (should not happen): fall back to the exact aggregate
-            row = vals.agg(F.percentile("v", F.lit(q)).alias("p")).first()
-            out[q] = row["p"]
-            continue
-        frac = q * (n - 1) - r0
-        out[q] = v0 + (v1 - v0) * frac
-    return out
+    places = {q: (math.floor(q * (n - 1)), math.ceil(q * (n - 1))) for q in levels}
+    at = values_at_ranks(values, {r for pair in places.values() for r in pair})
+    return {q: at[a] + (at[b] - at[a]) * (q * (n - 1) - a) for q, (a, b) in places.items()}
 
 
 def approx_quantiles(df: DataFrame, column: str, levels, rank_error: float = 0.001) -> dict:

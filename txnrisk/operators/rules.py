@@ -14,19 +14,21 @@ from txnrisk.config import (
     DEFAULTS,
 )
 
-# Lists up to this many distinct entries are broadcast; longer ones are joined
-# with a shuffle, so executor memory never depends on an unchecked list size.
-MAX_BROADCAST_ENTRIES = 2_000_000
+# Lists of up to so many bytes are broadcast; longer ones are joined with a shuffle, so executor memory
+# never depends on an unchecked list size.
+MAX_BROADCAST_BYTES = 64_000_000
 
 
-def list_sizes(*lists) -> list[int]:
-    """Distinct non-NULL entries of each (DataFrame, column) list, counted in one job."""
+def list_bytes(*lists) -> list[int]:
+    """Bytes that the distinct non-NULL entries of each (DataFrame, column) list take in memory, in one job."""
     tagged = None
     for i, (df, col) in enumerate(lists):
         part = df.select(F.lit(i).alias("_list"), F.col(col).cast("string").alias("_v")).where(F.col("_v").isNotNull())
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_list"]: r["n"] for r in tagged.groupBy("_list").agg(F.count_distinct("_v").alias("n")).collect()}
-    return [counts.get(i, 0) for i in range(len(lists))]
+    # a row's other fields and its place in the hash table take about 64 bytes
+    sizes = tagged.distinct().groupBy("_list").agg(F.sum(F.octet_length("_v") + 64).alias("n"))
+    found = {r["_list"]: r["n"] for r in sizes.collect()}
+    return [found.get(i, 0) for i in range(len(lists))]
 
 
 def flag_listed(
@@ -35,14 +37,14 @@ def flag_listed(
     listed: DataFrame,
     list_column: str,
     out: str,
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
-    known_size: int | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Adds ``out`` = 1 when ``column`` equals some non-NULL list entry exactly, else 0.
 
     The list is de-duplicated first, so a left join never repeats a row. It is
-    broadcast only when its distinct size (``known_size`` or counted here) is
-    within ``max_broadcast_entries``.
+    broadcast only when its size (``known_bytes`` or measured here) is within
+    ``max_broadcast_bytes``.
     """
     hit = f"_hit_{out}"
     key = f"_key_{out}"
@@ -52,8 +54,8 @@ def flag_listed(
         .distinct()
         .withColumn(hit, F.lit(1))
     )
-    size = known_size if known_size is not None else values.count()
-    if size <= max_broadcast_entries:
+    size = known_bytes if known_bytes is not None else list_bytes((listed, list_column))[0]
+    if size <= max_broadcast_bytes:
         values = F.broadcast(values)
     joined = df.join(values, df[column] == values[key], "left")
     return joined.withColumn(out, F.coalesce(F.col(hit), F.lit(0)).cast("long")).drop(hit, key)
@@ -72,10 +74,10 @@ def add_watchlist_flags(
     out = df.withColumn(
         "is_bot_agent", F.coalesce(F.col("user_agent").isin(*bot_agents).cast("long"), F.lit(0).cast("long"))
     )
-    sizes = list_sizes((bad_ips, "ip_address"), (drop_houses, "address"), (target_bins, "card_bin"))
-    out = flag_listed(out, "ip_address", bad_ips, "ip_address", "is_bad_ip", known_size=sizes[0])
-    out = flag_listed(out, "shipping_address", drop_houses, "address", "is_drop_house", known_size=sizes[1])
-    out = flag_listed(out, "card_bin", target_bins, "card_bin", "_listed_bin", known_size=sizes[2])
+    sizes = list_bytes((bad_ips, "ip_address"), (drop_houses, "address"), (target_bins, "card_bin"))
+    out = flag_listed(out, "ip_address", bad_ips, "ip_address", "is_bad_ip", known_bytes=sizes[0])
+    out = flag_listed(out, "shipping_address", drop_houses, "address", "is_drop_house", known_bytes=sizes[1])
+    out = flag_listed(out, "card_bin", target_bins, "card_bin", "_listed_bin", known_bytes=sizes[2])
     lo, hi = midnight_hours
     hour = F.hour("transaction_timestamp")
     return (

@@ -180,18 +180,24 @@ def silver_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_stream(spark: SparkSession, folder: str, arrivals: int = 3) -> DataFrame:
-    """Stream silver into gold. Silver is laid down as ``arrivals`` files in ingest order,
-    one micro-batch each, the way daily loads arrive."""
+    """Stream silver into gold as loads arrive: whole loads, in ingest order, in ``arrivals`` parts.
+
+    The stream stops after each part and resumes from its checkpoint when the next one has been written.
+    """
     from txnrisk.streaming import start_gold_stream
     from txnrisk.streaming.jobs import read_stream_gold
 
     base = work_dir(spark, "gold-stream")
     silver = silver_frame(spark, folder)
-    (silver.repartitionByRange(arrivals, F.col("ingested_at"), F.col("transaction_id"))
-     .write.mode("overwrite").parquet(f"{base}/silver"))
-    query = start_gold_stream(spark, f"{base}/silver", f"{base}/history", f"{base}/gold", f"{base}/checkpoint",
-                              *read_watchlists(spark, folder), max_files_per_trigger=1)
-    query.awaitTermination()
+    # one stamp for each load run
+    stamps = sorted(r[0] for r in silver.select("ingested_at").distinct().collect() if r[0] is not None)
+    size = max(1, -(-len(stamps) // arrivals))
+    for i in range(0, max(1, len(stamps)), size):
+        part = F.coalesce(F.col("ingested_at") < F.lit(stamps[i + size]), F.lit(True)) if i + size < len(stamps) else F.lit(True)
+        start = F.coalesce(F.col("ingested_at") >= F.lit(stamps[i]), F.lit(False)) if i else F.lit(True)
+        silver.where(part & start).write.mode("append").parquet(f"{base}/silver")
+        start_gold_stream(spark, f"{base}/silver", f"{base}/history", f"{base}/gold", f"{base}/checkpoint",
+                          *read_watchlists(spark, folder)).awaitTermination()
     return read_stream_gold(spark, f"{base}/gold")
 
 

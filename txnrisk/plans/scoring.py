@@ -2,12 +2,12 @@
 
 The shared chain is
 
-    gold -> checkpoint -> cutoff -> holdout -> prepare -> per-customer windows
-         -> per-key counts -> checkpoint -> global thresholds -> isolation forest
-         -> model scores -> composite, reason, decision
+    silver -> cutoff -> holdout -> row features -> stored -> per-customer windows
+           -> per-key counts -> stored -> global thresholds -> isolation forest
+           -> model scores -> composite, reason, decision
 
-Checkpoints sit where several global passes read the same intermediate, so
-the windows are computed once and a lost executor recomputes only a stage.
+Results are stored where several passes read the same intermediate, so the
+windows are computed once and a lost executor recomputes only a stage.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULTS
 from txnrisk.operators import detectors as D
 from txnrisk.operators import reports
+from txnrisk.operators.features import add_row_features
 from txnrisk.operators.iforest import isolation_scores
 from txnrisk.operators.quantiles import approx_quantiles, exact_quantiles, quantile_frame
 from txnrisk.operators.scoring import attach_model_scores, composite, final_decision, positive_probability, risk_reason
@@ -42,12 +43,20 @@ def holdout_cutoff(spark: SparkSession, folder: str, holdout_days: int = DEFAULT
     return None if latest is None else latest - dt.timedelta(days=holdout_days)
 
 
-def prepared_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rows at or after the cutoff, prepared for the detectors, computed once."""
+def holdout_rows(spark: SparkSession, folder: str, gold: bool = False) -> DataFrame:
+    """Rows at or after the cutoff, prepared for the detectors.
+
+    Detectors and reports read silver columns and row features, so history and watchlists are computed
+    only if all ``gold`` columns are wanted. Nothing is stored: a job that reads few columns scans few.
+    """
     cutoff = holdout_cutoff(spark, folder)
-    gold = gold_frame(spark, folder)
-    rows = gold.where(F.col("transaction_timestamp") >= F.lit(cutoff)) if cutoff else gold.limit(0)
-    return materialize(D.prepare(rows))
+    rows = gold_frame(spark, folder) if gold else add_row_features(silver_frame(spark, folder))
+    return D.prepare(rows.where(F.col("transaction_timestamp") >= F.lit(cutoff)) if cutoff else rows.where("false"))
+
+
+def prepared_holdout(spark: SparkSession, folder: str, gold: bool = False) -> DataFrame:
+    """``holdout_rows``, stored once for jobs that read them several times."""
+    return materialize(holdout_rows(spark, folder, gold))
 
 
 def window_detectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,30 +84,30 @@ def decide(rows: DataFrame, cfg=DEFAULTS) -> DataFrame:
     return rows.transform(composite).transform(risk_reason).transform(lambda d: final_decision(d, q, cfg))
 
 
-def detector_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return detectors_for(prepared_holdout(spark, folder))
+def detector_frame(spark: SparkSession, folder: str, gold: bool = False) -> DataFrame:
+    return detectors_for(prepared_holdout(spark, folder, gold))
 
 
 def holdout_scores(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     """Holdout rows with ai_fraud_score from the scoring run's model outputs."""
-    rows = rows if rows is not None else prepared_holdout(spark, folder)
+    rows = rows if rows is not None else holdout_rows(spark, folder)
     return attach_model_scores(rows, read_input(spark, folder, "model_outputs"))
 
 
-def scored_frame(spark: SparkSession, folder: str, cfg=DEFAULTS) -> DataFrame:
+def scored_frame(spark: SparkSession, folder: str, cfg=DEFAULTS, gold: bool = False) -> DataFrame:
     """Every holdout row with detectors, model score, composite, band, reason and decision."""
-    return decide(holdout_scores(spark, folder, detector_frame(spark, folder)), cfg)
+    return decide(holdout_scores(spark, folder, detector_frame(spark, folder, gold)), cfg)
 
 
 # ---- split and prepared rows ---------------------------------------------------------
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
-    return with_cutoff(gold_frame(spark, folder)).select(
+    return with_cutoff(silver_frame(spark, folder)).select(
         "transaction_id", "ingested_at", "transaction_timestamp", "cutoff", "split")
 
 
 def low_sample_customers(spark: SparkSession, folder: str) -> DataFrame:
-    prep = prepared_holdout(spark, folder)
+    prep = holdout_rows(spark, folder)
     totals = prep.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows_in_window"))
     return prep.join(totals, "customer_key").select(
         *OUT_KEYS, "rows_in_window",
@@ -148,7 +157,7 @@ def benford_high_digits(spark, folder):
 
 
 def structuring_amounts(spark, folder):
-    return prepared_holdout(spark, folder).transform(D.structuring).select(
+    return holdout_rows(spark, folder).transform(D.structuring).select(
         *OUT_KEYS, "amount_clean", "stat_is_round_amount", "stat_is_structuring")
 
 
@@ -192,17 +201,17 @@ def isolation_forest_scores(spark, folder):
 
 def positive_probability_scores(spark, folder):
     mo = read_input(spark, folder, "model_outputs")
-    return mo.select("transaction_id", "model_name", "predicted_at",
+    return mo.select("transaction_id", "model_name", F.col("predicted_at").cast("timestamp").alias("predicted_at"),
                      positive_probability("predicted_is_fraud_probs").alias("ai_fraud_score"))
 
 
 def score_quantile_threshold(spark, folder, levels=DEFAULTS.score_levels):
-    scores = holdout_scores(spark, folder)
+    scores = materialize(holdout_scores(spark, folder).select("ai_fraud_score"))
     return quantile_frame(spark, exact_quantiles(scores, "ai_fraud_score", levels))
 
 
 def approx_score_quantiles(spark, folder, levels=DEFAULTS.score_levels):
-    scores = holdout_scores(spark, folder)
+    scores = materialize(holdout_scores(spark, folder).select("ai_fraud_score"))
     return quantile_frame(spark, approx_quantiles(scores, "ai_fraud_score", levels))
 
 
@@ -235,15 +244,15 @@ def final_decision_rows(spark, folder):
 # ---- reports ---------------------------------------------------------------------------
 
 def score_summary(spark, folder):
-    return reports.score_summary(materialize(holdout_scores(spark, folder)))
+    return reports.score_summary(materialize(holdout_scores(spark, folder).select("is_fraud", "ai_fraud_score")))
 
 
 def threshold_sweep(spark, folder, levels=DEFAULTS.sweep_levels):
-    return reports.threshold_sweep(materialize(holdout_scores(spark, folder)), levels)
+    return reports.threshold_sweep(materialize(holdout_scores(spark, folder).select("is_fraud", "ai_fraud_score")), levels)
 
 
 def approx_threshold_sweep(spark, folder, levels=DEFAULTS.sweep_levels):
-    return reports.approx_threshold_sweep(materialize(holdout_scores(spark, folder)), levels)
+    return reports.approx_threshold_sweep(materialize(holdout_scores(spark, folder).select("is_fraud", "ai_fraud_score")), levels)
 
 
 def decision_by_label(spark, folder):
@@ -284,7 +293,7 @@ def scored_publish(spark: SparkSession, folder: str, salt: str = "", drop_raw_ip
     from txnrisk.session import work_dir
     from txnrisk.sources import replace_table
 
-    scored = scored_frame(spark, folder).withColumn(
+    scored = scored_frame(spark, folder, gold=True).withColumn(
         "secure_ip_hash", F.sha2(F.concat(F.lit(salt), F.col("ip_address")), 256))
     if drop_raw_ip:
         scored = scored.withColumn("ip_address", F.lit(None).cast("string"))

@@ -19,7 +19,7 @@ from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA, conform
 Watchlists = namedtuple("Watchlists", ["bad_ips", "drop_houses", "target_bins"])
 
 
-def _utc(spark: SparkSession) -> None:
+def pin_utc(spark: SparkSession) -> None:
     # Event times and stamps are zoneless wall-clock text; every job reads them as UTC.
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -27,7 +27,7 @@ def _utc(spark: SparkSession) -> None:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of ``<name>.parquet`` inputs."""
-    _utc(spark)
+    pin_utc(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -35,20 +35,19 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan over the cluster when it yields fewer splits than task slots.
 
     A large table arrives in many row groups and keeps its scan splits (no
-    shuffle, no cache); a small file written as one row group would otherwise
-    put all row-level cleansing into a single task. The spread copy is cached
-    so that filters stay above the exchange instead of being pushed back into
-    the single scan task.
+    shuffle); a small file written as one row group would otherwise put all
+    row-level cleansing into a single task. Nothing is cached, so every job sees
+    the files that are there when it runs.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots).cache()
+        return df.repartition(slots)
     return df
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw transactions with the fixed 37-column text schema."""
-    _utc(spark)
+    pin_utc(spark)
     return spread(spark.read.schema(RAW_SCHEMA).parquet(f"{folder.rstrip('/')}/raw_transactions.parquet"))
 
 
