@@ -14,7 +14,7 @@ def _trim(c: str) -> str:
 def _title(c: str) -> str:
     return (
         f"array_to_string(list_transform(range(1, length({c}) + 1), lambda i: "
-        f"CASE WHEN i = 1 OR NOT regexp_matches(substr({c}, i - 1, 1), '[\\p{{L}}\\p{{N}}]') "
+        f"CASE WHEN i = 1 OR NOT regexp_matches(substr({c}, i - 1, 1), '[\\p{{L}}\\p{{M}}\\p{{N}}]') "
         f"THEN upper(substr({c}, i, 1)) ELSE lower(substr({c}, i, 1)) END), '')"
     )
 

@@ -72,6 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 _SHIPPED: set = set()
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -85,6 +86,9 @@ def ship_package(spark: SparkSession) -> None:
     import txnrisk
 
     sc = spark.sparkContext
+    if not sc.getConf().contains(BATCH_ROWS):
+        # rows can hold long texts; small batches keep the memory of Python workers small
+        spark.conf.set(BATCH_ROWS, "1000")
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(txnrisk.__file__))
