@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from txnrisk.functions import parse_event_time
 from txnrisk.operators.cleanse import to_silver
 from txnrisk.operators.gold import to_gold
-from txnrisk.operators.incremental import gold_increment, medallion_refresh, silver_increment
-from txnrisk.schemas import GOLD_SCHEMA, SILVER_SCHEMA
-from txnrisk.sources import land_raw, read_raw, read_watchlists
+from txnrisk.operators.incremental import gold_increment, medallion_refresh, merge_current, silver_increment
+from txnrisk.plans import medallion
+from txnrisk.schemas import GOLD_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from txnrisk.sources import land_raw, read_raw, read_table, read_watchlists
 from txnrisk.streaming import start_gold_stream, start_silver_stream
 from txnrisk.streaming.jobs import read_stream_gold
 
@@ -47,15 +48,15 @@ def test_increments_equal_rebuild_for_in_order_loads(spark, sf_small):
     raw_path, silver_path, gold_path = f"{base}/raw", f"{base}/silver", f"{base}/gold"
     for i, load in enumerate(loads):
         land_raw(load, raw_path, reset=(i == 0))
-        raw = spark.read.parquet(raw_path)
+        raw = read_table(spark, raw_path, RAW_SCHEMA)
         silver_increment(raw, silver_path).count()
         gold_increment(silver_path, gold_path, *lists).count()
     rebuilt_silver = to_silver(stamped)
     rebuilt_gold = to_gold(rebuilt_silver, *lists)
-    assert _rows(spark.read.schema(SILVER_SCHEMA).parquet(silver_path)) == _rows(rebuilt_silver.select(*SILVER_SCHEMA.names))
-    assert _rows(spark.read.schema(GOLD_SCHEMA).parquet(gold_path)) == _rows(rebuilt_gold)
+    assert _rows(read_table(spark, silver_path, SILVER_SCHEMA)) == _rows(rebuilt_silver.select(*SILVER_SCHEMA.names))
+    assert _rows(read_table(spark, gold_path, GOLD_SCHEMA)) == _rows(rebuilt_gold)
     # a rerun with nothing new appends nothing
-    assert silver_increment(spark.read.parquet(raw_path), silver_path).count() == 0
+    assert silver_increment(read_table(spark, raw_path, RAW_SCHEMA), silver_path).count() == 0
     assert gold_increment(silver_path, gold_path, *lists).count() == 0
 
 
@@ -71,6 +72,33 @@ def test_refresh_catches_gold_up_after_a_stop(spark, sf_small):
     assert rebuild["gold"].mode == "rebuild" and rebuild["gold"].rows_total == rebuild["silver"].rows_total
 
 
+def test_two_runs_keep_one_table(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="txnrisk-test-")
+    rows = medallion.silver_rebuild(spark, sf_small, f"{base}/rebuilt").count()
+    medallion.silver_rebuild(spark, sf_small, f"{base}/rebuilt")
+    assert read_table(spark, f"{base}/rebuilt", SILVER_SCHEMA).count() == rows
+    first = medallion.medallion_refresh(spark, sf_small, f"{base}/tables").collect()
+    again = medallion.medallion_refresh(spark, sf_small, f"{base}/tables").collect()
+    assert [r.rows_written for r in first] == [r.rows_total for r in first] == [r.rows_total for r in again]
+    assert [r.rows_written for r in again] == [0, 0]
+
+
+def test_current_transactions_in_any_order(spark, sf_small):
+    silver = to_silver(read_raw(spark, sf_small))
+    base = tempfile.mkdtemp(prefix="txnrisk-test-")
+    want = merge_current(silver, f"{base}/once")
+    assert want.count() == silver.select("transaction_id").distinct().count() < silver.count()
+    late = F.coalesce(F.col("ingested_at") > "2026-08-20", F.lit(False))
+    for load in (silver.where(late), silver.where(~late), silver.where(late)):
+        merge_current(load, f"{base}/parts")
+    assert _rows(read_table(spark, f"{base}/parts", SILVER_SCHEMA)) == _rows(want)
+    # of two deliveries the later one stays whole, with its missing values
+    row = silver.orderBy("transaction_id", "ingested_at").limit(1).withColumn("ingested_at", F.lit("2030-01-01").cast("timestamp"))
+    old = row.withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    got = merge_current(old.union(row.withColumn("channel", F.lit(None).cast("string"))), f"{base}/small").collect()
+    assert len(got) == 1 and got[0].channel is None and got[0].ingested_at.year == 2030
+
+
 def test_silver_stream_resumes_without_loss_or_duplicates(spark, sf_small):
     raw = read_raw(spark, sf_small)
     base = tempfile.mkdtemp(prefix="txnrisk-test-")

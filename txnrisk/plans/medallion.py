@@ -1,8 +1,7 @@
 """Landing, silver and gold jobs over a folder of input tables.
 
-Each job takes ``(spark, folder)``; jobs that write tables write them under a
-fresh folder in the shared checkpoint location and return what they wrote,
-read back from storage.
+Each job takes ``(spark, folder)``. Jobs that write tables also take the path of the table to write; without one they
+write a new table in the shared checkpoint folder. They return what they wrote, read back from storage.
 """
 
 from __future__ import annotations
@@ -10,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import cleanse
+from txnrisk.operators import cleanse, incremental
 from txnrisk.operators.features import add_row_features
 from txnrisk.operators.gold import to_gold
 from txnrisk.operators.history import customer_activity, device_history
+from txnrisk.operators.incremental import merge_current
 from txnrisk.operators.rules import add_baseline_decision, add_watchlist_flags
 from txnrisk.schemas import GOLD_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from txnrisk.session import work_dir
-from txnrisk.sources import land_raw, read_raw, read_watchlists, replace_table
+from txnrisk.sources import land_raw, read_raw, read_table, read_watchlists, replace_table
 
 
 def silver_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,32 +29,32 @@ def gold_frame(spark: SparkSession, folder: str) -> DataFrame:
     return to_gold(silver_frame(spark, folder), *lists)
 
 
-def raw_batch_land(spark: SparkSession, folder: str, reset: bool = False) -> DataFrame:
-    """Land the raw rows as one batch into a new raw table and return the table."""
-    path = f"{work_dir(spark, 'raw')}/raw_transactions"
+def raw_batch_land(spark: SparkSession, folder: str, table: str | None = None, reset: bool = False) -> DataFrame:
+    """Land the raw rows as one batch and return the raw table."""
+    path = table or work_dir(spark, "raw")
     land_raw(read_raw(spark, folder), path, reset=reset)
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return read_table(spark, path, RAW_SCHEMA)
 
 
-def silver_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def silver_rebuild(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Replace the silver table with all cleaned raw rows and return it."""
-    path = f"{work_dir(spark, 'silver')}/silver"
-    replace_table(silver_frame(spark, folder), path, SILVER_SCHEMA)
-    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return replace_table(silver_frame(spark, folder), table or work_dir(spark, "silver"), SILVER_SCHEMA)
 
 
-def silver_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def silver_rejects(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Write the raw rows silver drops, with the reason, to a quarantine table and return it."""
-    path = f"{work_dir(spark, 'rejects')}/silver_rejects"
-    cleanse.silver_rejects(read_raw(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rejects = cleanse.silver_rejects(read_raw(spark, folder))
+    return replace_table(rejects, table or work_dir(spark, "rejects"), rejects.schema)
 
 
-def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def gold_rebuild(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Replace the gold table with features of all silver rows and return it."""
-    path = f"{work_dir(spark, 'gold')}/gold"
-    replace_table(gold_frame(spark, folder), path, GOLD_SCHEMA)
-    return spark.read.schema(GOLD_SCHEMA).parquet(path)
+    return replace_table(gold_frame(spark, folder), table or work_dir(spark, "gold"), GOLD_SCHEMA)
+
+
+def current_transactions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge all silver rows into a table with one current row per transaction, so that re-deliveries count once."""
+    return merge_current(silver_frame(spark, folder), table or work_dir(spark, "current"))
 
 
 def silver_names_contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,34 +138,25 @@ def high_water_new_rows(spark: SparkSession, folder: str, mark: str = HIGH_WATER
     """Raw rows ingested strictly after ``mark`` (a target table's latest ingest stamp)."""
     import datetime as dt
 
-    from txnrisk.operators.incremental import raw_rows_after
-
-    return raw_rows_after(read_raw(spark, folder), dt.datetime.fromisoformat(mark))
-
-
-def silver_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Append newly ingested raw rows to a (new, empty) silver table; return the appended rows."""
-    from txnrisk.operators.incremental import silver_increment as increment
-
-    return increment(read_raw(spark, folder), f"{work_dir(spark, 'silver')}/silver")
+    return incremental.raw_rows_after(read_raw(spark, folder), dt.datetime.fromisoformat(mark))
 
 
-def gold_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Append gold rows for all silver rows newer than an (empty) gold table; return them."""
-    from txnrisk.operators.incremental import gold_increment as increment
+def silver_increment(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append newly ingested raw rows to the silver table; return the appended rows."""
+    return incremental.silver_increment(read_raw(spark, folder), table or work_dir(spark, "silver"))
 
-    base = work_dir(spark, "medallion")
-    replace_table(silver_frame(spark, folder), f"{base}/silver", SILVER_SCHEMA)
-    return increment(f"{base}/silver", f"{base}/gold", *read_watchlists(spark, folder))
 
+def gold_increment(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append gold rows for all silver rows newer than the gold table; return them."""
+    silver = work_dir(spark, "silver")
+    replace_table(silver_frame(spark, folder), silver, SILVER_SCHEMA)
+    return incremental.gold_increment(silver, table or work_dir(spark, "gold"), *read_watchlists(spark, folder))
 
-def medallion_refresh(spark: SparkSession, folder: str, reset: bool = False) -> DataFrame:
-    """Refresh silver then gold in new tables; increment unless ``reset``."""
-    from txnrisk.operators.incremental import medallion_refresh as refresh
 
-    base = work_dir(spark, "medallion")
-    return refresh(read_raw(spark, folder), f"{base}/silver", f"{base}/gold",
-                   *read_watchlists(spark, folder), reset=reset)
+def medallion_refresh(spark: SparkSession, folder: str, tables: str | None = None, reset: bool = False) -> DataFrame:
+    """Refresh the tables ``silver`` and then ``gold`` in the folder ``tables``; by increments unless ``reset``."""
+    base = tables or work_dir(spark, "medallion")
+    return incremental.medallion_refresh(read_raw(spark, folder), f"{base}/silver", f"{base}/gold", *read_watchlists(spark, folder), reset=reset)
 
 
 def silver_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import monitoring
-from txnrisk.operators.split import with_cutoff
-from txnrisk.plans.medallion import gold_frame
-from txnrisk.plans.scoring import holdout_scores, scored_frame
+from txnrisk.operators.gold import behaviour_features
+from txnrisk.plans.medallion import silver_frame
+from txnrisk.plans.scoring import holdout_cutoff, holdout_scores, scored_frame
 from txnrisk.schemas import MODEL_FEATURES
 from txnrisk.session import materialize
 from txnrisk.sources import read_raw
@@ -20,8 +21,9 @@ def silver_load_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each model feature moved between the training rows and the holdout, to tell when to retrain."""
-    rows = materialize(gold_frame(spark, folder).select("transaction_timestamp", *MODEL_FEATURES))
-    return monitoring.feature_drift(with_cutoff(rows))
+    split = F.when(F.col("transaction_timestamp") < F.lit(holdout_cutoff(spark, folder)), "train").otherwise("holdout")
+    rows = behaviour_features(silver_frame(spark, folder)).select(*MODEL_FEATURES, split.alias("split"))
+    return monitoring.feature_drift(materialize(rows))
 
 
 def model_evaluation(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:

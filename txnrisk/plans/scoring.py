@@ -285,7 +285,7 @@ def geo_category_risk(spark, folder):
 
 # ---- publishing ------------------------------------------------------------------------
 
-def scored_publish(spark: SparkSession, folder: str, salt: str = "", drop_raw_ip: bool = False) -> DataFrame:
+def scored_publish(spark: SparkSession, folder: str, table: str | None = None, salt: str = "", drop_raw_ip: bool = False) -> DataFrame:
     """Replace the scored table: every holdout row with the 55 gold columns, the model
     score, all detector outputs, composite score, band, reason, decision and a SHA-256
     fingerprint of the IP address; scratch columns are dropped. Returns the table."""
@@ -297,9 +297,7 @@ def scored_publish(spark: SparkSession, folder: str, salt: str = "", drop_raw_ip
         "secure_ip_hash", F.sha2(F.concat(F.lit(salt), F.col("ip_address")), 256))
     if drop_raw_ip:
         scored = scored.withColumn("ip_address", F.lit(None).cast("string"))
-    path = f"{work_dir(spark, 'scored')}/scored"
-    replace_table(scored, path, SCORED_SCHEMA)
-    return spark.read.schema(SCORED_SCHEMA).parquet(path)
+    return replace_table(scored, table or work_dir(spark, "scored"), SCORED_SCHEMA)
 
 
 def customer_risk_profile(spark, folder):

@@ -6,6 +6,7 @@ from txnrisk.sources.tables import (
     land_raw,
     read_input,
     read_raw,
+    read_table,
     read_table_or_empty,
     read_watchlists,
     replace_table,
@@ -13,5 +14,5 @@ from txnrisk.sources.tables import (
 
 __all__ = [
     "append_table", "ensure_table", "land_raw", "read_input", "read_raw",
-    "read_table_or_empty", "read_watchlists", "replace_table",
+    "read_table", "read_table_or_empty", "read_watchlists", "replace_table",
 ]

@@ -1,12 +1,17 @@
 """Table scans and sinks.
 
-Tables are parquet folders. Writers conform to a fixed schema by column name,
-readers of derived tables pass that schema, so a missing or empty table reads
-as an empty typed DataFrame.
+A stored table is a folder of its own: ``data`` holds one Parquet folder for each write, and ``commits`` tells which
+of them make up the table. A write counts once its commit is there, so readers see a table before or after it, never
+between, and a job that broke off leaves the table as it was. Replacing a table deletes nothing; the data of earlier
+versions stays until its owner removes it. One job at a time may write to a table.
+
+Writers conform to a fixed schema by column name and readers pass that schema, so a table that does not exist
+reads as an empty typed DataFrame.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import namedtuple
 
 from pyspark.errors import AnalysisException
@@ -14,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA, conform
+from txnrisk.schemas import RAW_SCHEMA, conform
 
+COMMIT_SCHEMA = "commit long, replaces boolean, part string"
 Watchlists = namedtuple("Watchlists", ["bad_ips", "drop_houses", "target_bins"])
 
 
@@ -60,27 +66,48 @@ def read_watchlists(spark: SparkSession, folder: str) -> Watchlists:
     )
 
 
-def land_raw(batch: DataFrame, path: str, reset: bool = False) -> None:
-    """Land a batch as 37 text columns: replace the raw table on reset, append otherwise.
+def _parts(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """(number of commits, data folders of the current version)."""
+    commits = read_table_or_empty(spark, f"{path}/commits", COMMIT_SCHEMA).orderBy("commit").collect()
+    start = max((i for i, c in enumerate(commits) if c["replaces"]), default=0)
+    return len(commits), [f"{path}/data/{c['part']}" for c in commits[start:]]
+
+
+def _commit(df: DataFrame, path: str, schema: StructType, replaces: bool) -> DataFrame:
+    """Write ``df`` as a new part of the table and commit it; returns the part."""
+    spark, path, part = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    conform(df, schema).write.parquet(f"{path}/data/{part}")
+    number, _ = _parts(spark, path)
+    spark.createDataFrame([(number, replaces, part)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return spark.read.schema(schema).parquet(f"{path}/data/{part}")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a stored table; none if there is no such table."""
+    _, parts = _parts(spark, path.rstrip("/"))
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
-    Values are kept byte for byte; nothing is parsed, trimmed or de-duplicated.
-    """
-    out = batch.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
-    out.write.mode("overwrite" if reset else "append").parquet(path)
 
+def replace_table(df: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Replace a table with ``df``, which may read the table itself; returns the written rows."""
+    return _commit(df, path, schema, True)
 
-def replace_table(df: DataFrame, path: str, schema: StructType) -> None:
-    """Replace a table with ``df``, conformed to ``schema`` by name."""
-    conform(df, schema).write.mode("overwrite").parquet(path)
 
+def append_table(df: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Append ``df`` to a table, which is created if there is none; returns the written rows."""
+    return _commit(df, path, schema, False)
 
-def append_table(df: DataFrame, path: str, schema: StructType) -> None:
-    """Append ``df`` to a table, conformed to ``schema`` by name."""
-    conform(df, schema).write.mode("append").parquet(path)
 
+def land_raw(batch: DataFrame, path: str, reset: bool = False) -> None:
+    """Land a batch as 37 text columns: replace the raw table on reset, append otherwise.
+
+    Values are kept byte for byte; nothing is parsed, trimmed or de-duplicated.
+    """
+    (replace_table if reset else append_table)(batch, path, RAW_SCHEMA)
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table with a fixed schema; a table that does not exist reads as empty."""
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet folder with a fixed schema; one that does not exist reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
@@ -91,10 +118,6 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Create an empty typed table at ``path`` if there is none; return the table."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    if not _parts(spark, path.rstrip("/"))[1]:
+        append_table(spark.createDataFrame([], schema), path, schema)
+    return read_table(spark, path, schema)
