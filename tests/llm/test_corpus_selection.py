@@ -1,13 +1,14 @@
 """Sharding, mixing, near duplicates and benchmark passages, against exact small computations."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.decontamination import benchmark_overlaps, drop_contaminated
+from txnrisk.llm.decontamination import MASKS, benchmark_overlaps, drop_contaminated, overlap
 from txnrisk.llm.mixing import mix, plan_mix, route_words, source_targets
 from txnrisk.llm.sharding import shard_by_bytes
 from txnrisk.llm.simhash import code_index, drop_near_duplicates, fingerprint, golay_keys, near_duplicates
@@ -132,3 +133,43 @@ def test_benchmark_passages_survive_replaced_words(spark, docs):
     assert sorted(r["doc_id"] for r in drop_contaminated(leaky, benchmark).collect()) == [3, 4, 5, 6]
     assert drop_contaminated(docs, benchmark).count() == docs.count()
     assert benchmark_overlaps(leaky, benchmark.where("false")).count() == 0
+
+
+def test_a_mask_fits_between_all_replaced_words():
+    # a longer passage holds one of these lengths with at most a fifth replaced
+    for n in range(12, 24):
+        for replaced in combinations(range(n), n // 5):
+            kept = "".join("0" if i in replaced else "1" for i in range(n))
+            fits = (int(kept[i : i + len(m)], 2) & int(m, 2) == int(m, 2) for m in MASKS for i in range(n - len(m) + 1))
+            assert any(fits), kept
+
+
+def test_longest_run_equals_all_runs():
+    rng = np.random.default_rng(1)
+    a = rng.integers(1, 9, (300, 30))
+    b = np.where(rng.random(a.shape) < 0.75, a, 9)
+    b[:100, 22:] = 0
+    for i, got in enumerate(zip(*overlap(a, b, 12, 0.8))):
+        runs = [(e - s, int((a[i, s:e] == b[i, s:e]).sum())) for s in range(30) for e in range(s + 12, 31) if b[i, s:e].all()]
+        assert got == max(((n, equal) for n, equal in runs if 5 * equal >= 4 * n), default=(0, 0))
+
+
+def test_short_passages_with_a_fifth_of_the_words_replaced(spark):
+    rng = random.Random(12)
+    items = [words(rng, n).split() for n in [15] * 60 + [20] * 60]
+    # made-up copies; every other one has each fifth word replaced
+    spots = [set(rng.sample(range(len(w)), len(w) // 5)) if i % 2 else set(range(4, len(w), 5)) for i, w in enumerate(items)]
+    copies = [" ".join("changed" if j in spots[i] else x for j, x in enumerate(w)) for i, w in enumerate(items)]
+    docs = spark.createDataFrame([(i, f"{words(rng, 30)} {c} {words(rng, 30)}") for i, c in enumerate(copies)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(docs, benchmark).collect()} == {(i, i) for i in range(len(items))}
+
+
+def test_a_passage_after_an_earlier_place_of_its_seeds(spark):
+    rng = random.Random(13)
+    item = words(rng, 15).split()
+    # each seed of the item stands first where the words that its mask ignores differ
+    parts = [" ".join(w if counts == "1" else "other" for w, counts in zip(item[i:], m)) for m in MASKS for i in range(16 - len(m))]
+    text = f" {words(rng, 50)} ".join([*parts, " ".join(item)])
+    docs, benchmark = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(2, " ".join(item))], "item_id long, text string")
+    assert [(r["n_words"], r["n_equal"]) for r in benchmark_overlaps(docs, benchmark).collect()] == [(15, 15)]

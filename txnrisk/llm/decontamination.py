@@ -7,6 +7,7 @@ words that were replaced at ignored positions do not hide a copied passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from txnrisk.session import materialize, ship_package
 
-#: Each mask counts 7 of at most 11 words; 1 marks a word that counts.
-MASKS = ("1111111", "11101001011", "1101100111")
+#: Each mask counts 6 of at most 12 words; 1 marks a word that counts. Wherever up to a fifth of the words of a
+#: passage of 12 or more are replaced, one of the masks fits between them.
+MASKS = ("1110111", "1101001011", "110010001011")
 #: Words compared on either side of a hit.
 AROUND = 40
 #: Bits of the filter of benchmark hashes that each scan of documents holds (8 MB).
@@ -70,7 +72,7 @@ def _hits(column: str, known: np.ndarray | None):
         for ids, texts in _blocks(batches, column):
             words, of = word_hashes(texts)
             begins = np.searchsorted(of, np.arange(len(texts)))
-            around = np.arange(-AROUND, AROUND + 11)
+            around = np.arange(-AROUND, AROUND + max(map(len, MASKS)))
             for salt, mask in enumerate(MASKS):
                 seeds = seed_hashes(words, mask, salt)
                 fits = of[: len(seeds)] == of[len(mask) - 1 :][: len(seeds)]
@@ -78,14 +80,20 @@ def _hits(column: str, known: np.ndarray | None):
                     place = seeds >> np.uint64(64 - FILTER_BITS)
                     fits &= known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
                 at = np.flatnonzero(fits)
-                # a seed that repeats in a text (one word over and over) counts once there
-                at = at[~pd.DataFrame({"of": of[at], "seed": seeds[at]}).duplicated().to_numpy()]
+                again = pd.DataFrame({"of": of[at], "seed": seeds[at]}).duplicated(keep=False).to_numpy()
+                several = np.zeros(len(words), dtype=bool)
+                several[at[again]] = True
                 for part in np.array_split(at, len(at) // 10_000 + 1):
                     if len(part):
                         near = part[:, None] + around
                         inside = np.clip(near, 0, len(words) - 1)
                         own = (near == inside) & (of[inside] == of[part][:, None])
                         values = np.where(own, (words[inside] >> np.uint64(33)).astype(np.int32) | 1, 0)
+                        # places of a seed in a text count once if the words around are the same too (one word over and over)
+                        twice = np.flatnonzero(several[part])
+                        same = pd.DataFrame({"of": of[part[twice]], "seed": seeds[part[twice]], "around": [v.tobytes() for v in values[twice]]}).duplicated()
+                        keep = np.delete(np.arange(len(part)), twice[same.to_numpy(dtype=bool)])
+                        part, values = part[keep], values[keep]
                         yield pd.DataFrame({"id": ids[of[part]], "at": part - begins[of[part]], "seed": seeds[part].astype(np.int64), "around": list(values)})
 
     return find
@@ -103,19 +111,28 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return known
 
 
-def overlap(a: np.ndarray, b: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of words aligned at a hit, the largest common run around it: (words in it, words that are equal).
+def overlap(a: np.ndarray, b: np.ndarray, min_words: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of aligned words, the longest run with the wanted share of equal words: (words in it, words that are equal).
 
-    A run grows from the hit to either side as far as it gains: an equal word gains 1 - share, a different
-    one loses share, so at least the wanted share of the run is equal.
+    Both are 0 where no run of ``min_words`` has that share. 0 stands for no word; no run goes beyond a text's end.
     """
+    wanted = Fraction(share).limit_denominator(10_000)
     same = (a == b) & (a != 0)
-    gain = np.where(same, 1 - share, -share)
-    rows = np.arange(len(a))
-    right, left = np.cumsum(gain[:, AROUND:], axis=1), np.cumsum(gain[:, AROUND - 1 :: -1], axis=1)
-    end, start = AROUND + 1 + right.argmax(axis=1), AROUND - np.where(left.max(axis=1) > 0, left.argmax(axis=1) + 1, 0)
-    equal = np.concatenate([np.zeros((len(a), 1), int), np.cumsum(same, axis=1)], axis=1)
-    return end - start, equal[rows, end] - equal[rows, start]
+    # a run has the share if its gains, in whole numbers, do not sum to less than 0
+    gain = np.where(same, wanted.denominator - wanted.numerator, -wanted.numerator)
+    gain[(a == 0) | (b == 0)] = -wanted.denominator * a.shape[1]
+    start = np.zeros((len(a), 1), dtype=np.int64)
+    gains, equal = np.hstack([start, np.cumsum(gain, axis=1)]), np.hstack([start, np.cumsum(same, axis=1)])
+    n_words, n_equal = np.zeros(len(a), dtype=np.int64), np.zeros(len(a), dtype=np.int64)
+    left = np.arange(len(a))
+    for n in range(a.shape[1], max(min_words, 1) - 1, -1):
+        fits = gains[left, n:] >= gains[left, :-n]
+        found = fits.any(axis=1)
+        rows = left[found]
+        # of runs that are equally long, the one with the most equal words
+        n_words[rows], n_equal[rows] = n, np.where(fits[found], equal[rows, n:] - equal[rows, :-n], 0).max(axis=1)
+        left = left[~found]
+    return n_words, n_equal
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, share: float = 0.8) -> DataFrame:
@@ -137,9 +154,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
-                n, equal = overlap(np.stack(b["around"]), np.stack(b["other"]), share)
+                n, equal = overlap(np.stack(b["around"]), np.stack(b["other"]), min_words, share)
                 found = b[["doc_id", "item_id", "doc_word"]].assign(n_words=n, n_equal=equal)
-                yield found[(n >= min_words) & (equal >= share * n)]
+                yield found[n > 0]
 
     found = pairs.select("doc_id", "item_id", "doc_word", "around", "other").mapInPandas(verify, "doc_id long, item_id long, doc_word long, n_words long, n_equal long")
     best = F.max(F.struct("n_equal", "n_words", (-F.col("doc_word")).alias("at"))).alias("best")
