@@ -82,6 +82,23 @@ def test_main_text(ends):
     assert main_text(PAGE % ends) == "A title First <part> of the text, with some words. Short. Fish & chips are a dish of fried fish and potatoes."
 
 
+LONG = ["The river rose for three days and nights before the people of the lower town left their houses.", "Nobody had expected so much water in May, when the snow on the hills had long been gone.", "By Friday the bridge was closed, and boats took bread and letters from one side to the other."]
+STORY = "".join(f"<p>{t}</p>" for t in LONG) + "<p>So it was.</p>"
+TEASERS = "".join(f"<article><h3><a href=/{i}><span>Story {i}</span></a></h3><p><a href=/{i}>Read <b>more</b></a> <i>today</i></p></article>" for i in range(6))
+TOLD = " ".join([*LONG, "So it was."])
+
+
+@pytest.mark.parametrize("body, text", [
+    (f"<article>{STORY}</article><article>{STORY}</article><article>{STORY}{STORY}</article>", " ".join([TOLD] * 4)),
+    (f"<div><h1>Flood</h1>{STORY}</div>{TEASERS}", f"Flood {TOLD}"),
+    (f"{TEASERS}<div><h1>Flood</h1>{STORY}</div>", f"Flood {TOLD}"),
+    (f"<main></main><div>{STORY}</div>", TOLD),
+    (f"<main><article>{STORY}</article>{TEASERS}</main>", TOLD),
+], ids=["several articles", "teasers below", "teasers above", "empty main", "teasers in main"])
+def test_articles_are_found_by_their_text(body, text):
+    assert main_text(f"<html><body>{body}</body></html>") == text
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain &am", "x"), (4, "<p>" * 3_000 + "deep", "x"), (5, "<article><p>cut <a hre", "x")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string"))

@@ -1,7 +1,8 @@
 """The main text of web pages, by the ratio of text to tags.
 
 The parser's events become lines, one for each block of text. Lines with much text and few tags lie close
-together in an article, so the smoothed ratio along the page shows where it is.
+together in an article, so the smoothed ratios along the page fall into two clusters, and the upper one shows
+where articles are.
 """
 
 from __future__ import annotations
@@ -23,25 +24,35 @@ BLOCKS = frozenset("address article blockquote body br caption center dd details
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark what surrounds an article.
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|menu|navbar|navigation|nav|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|comments?|replies|disqus|share|social|related|complementary|contentinfo|search|login)(?:$|[\s_-])", re.I)
-#: Elements that hold an article.
+#: Elements that often hold an article.
 HOLDERS = ("article", "main")
+#: Elements that divide a page into areas.
+AREAS = ("div", "section", "td", *HOLDERS)
+#: Clusters whose mean ratios differ by a smaller factor count as one.
+APART = 4
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, holder, element) for each block; holder is the number of the article it stands in, or 0."""
+    """Collects (text, tags, area, element) for each block.
+
+    An area is the innermost element of ``AREAS``, by number, or 0 for the page. An article element is one area
+    with all elements in it but further articles. ``holders`` has the numbers of article and main elements.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, str]] = []
         self.block = ""
-        self.open: list[tuple[str, bool]] = []  # (element, whether it hides its text)
-        self.hidden, self.tags, self.holder, self.holders = 0, 0, 0, 0
+        self.open: list[tuple[str, bool, int]] = []  # (element, whether it hides its text, the area around it)
+        self.hidden, self.tags, self.area, self.areas = 0, 0, 0, 0
+        self.inside, self.articles = 0, 0  # open elements of HOLDERS, and those that are articles
+        self.holders: set[int] = set()
         self.text: list[str] = []
 
     def end_block(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.tags, self.holder, self.block))
+            self.lines.append((line, self.tags, self.area, self.block))
             self.tags = 0
         self.text = []
 
@@ -52,16 +63,20 @@ class PageLines(HTMLParser):
             self.block = tag
         if tag in VOID:
             return
-        inside = any(t in HOLDERS for t, _ in self.open)
         marked = tag not in ("html", "body", *HOLDERS) and any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
-        hides = tag in ASIDE or marked or tag == "header" and not inside
+        hides = tag in ASIDE or marked or tag == "header" and not self.inside
         if hides and not self.hidden:
             self.end_block()
-        if tag in HOLDERS and not inside:
-            self.holders += 1
-            self.holder = self.holders
+        self.open.append((tag, hides, self.area))
+        if tag == "article" or tag in AREAS and not self.articles:
+            self.end_block()
+            self.areas += 1
+            self.area = self.areas
+            if tag in HOLDERS:
+                self.holders.add(self.area)
         self.hidden += hides
-        self.open.append((tag, hides))
+        self.inside += tag in HOLDERS
+        self.articles += tag == "article"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -72,18 +87,18 @@ class PageLines(HTMLParser):
         self.tags += not self.hidden
         if tag in BLOCKS:
             self.end_block()
-        if not any(t == tag for t, _ in reversed(self.open)):
+        if not any(t == tag for t, *_ in reversed(self.open)):
             return
         while self.open:  # elements that were left open end with the one around them
-            name, hides = self.open.pop()
-            if hides:
+            name, hides, around = self.open.pop()
+            if hides or around != self.area:
                 self.end_block()
-                self.hidden -= 1
+            self.hidden -= hides
+            self.inside -= name in HOLDERS
+            self.articles -= name == "article"
+            self.area = around
             if name == tag:
                 break
-        if not any(t in HOLDERS for t, _ in self.open):
-            self.end_block()
-            self.holder = 0
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -97,13 +112,26 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def upper_cluster(values: np.ndarray) -> float:
+    """Where the upper of two clusters begins, by the least squared distances to their means; the least value if they are one."""
+    ranked = np.sort(values)
+    n = np.arange(1, len(ranked))
+    sums = np.cumsum(ranked)
+    low, high = sums[:-1] / n, (sums[-1] - sums[:-1]) / (len(ranked) - n)
+    if not len(n):
+        return ranked[0]
+    best = np.argmax(n * low**2 + (len(ranked) - n) * high**2)
+    return (low[best] + high[best]) / 2 if high[best] - low[best] >= np.log(APART) else ranked[0]
+
+
 def main_text(html: str | None) -> str:
-    """The article's blocks, white space made single, joined by one space; empty if there are none.
+    """The blocks of all articles of a page, white space made single, joined by one space; empty if there are none.
 
-    Lines divide into those above and below a threshold, half the spread or mean of the smoothed ratios. Of the articles
-    on the page, or of the page itself if it marks none, the one with the most text above the threshold is kept
-    from its first block to its last: short lines between or around long ones belong to it. Where no article
-    is marked, it begins with the headings above the first line over the threshold.
+    The logarithms of the smoothed ratios of all visible lines form two clusters. Each area of the page with lines of
+    the upper one is kept from its first to its last line above half the spread or mean of the ratios, with the
+    headings above. An article or main element is kept or left out as a whole, by the mean over its text: short lines
+    around long ones belong to an article, and a teaser does not become one by its element. The area with the most
+    text in the upper cluster always stays.
     """
     page = PageLines()
     page.feed(html or "")
@@ -111,23 +139,27 @@ def main_text(html: str | None) -> str:
     page.end_block()
     if not page.lines:
         return ""
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, *_ in page.lines]))
-    content = ratios >= min(ratios.std(), ratios.mean()) / 2
-    sums: dict[int, int] = {}
-    for (text, _, holder, _), yes in zip(page.lines, content):
-        if holder or not page.holders:
-            sums[holder] = sums.get(holder, 0) + len(text) * int(yes)
-    if not sums:
-        return ""
-    best = max(sums, key=lambda h: sums[h])
-    region = [i for i, (_, _, holder, _) in enumerate(page.lines) if holder == best]
-    if not page.holders:
-        dense = np.flatnonzero(content)
-        start = dense[0]
-        while start and page.lines[start - 1][3] in HEADINGS:
-            start -= 1
-        region = range(start, dense[-1] + 1)
-    return " ".join(page.lines[i][0] for i in region)
+    sizes, areas = np.array([len(text) for text, *_ in page.lines]), np.array([area for _, _, area, _ in page.lines])
+    smoothed = smooth(sizes / np.array([max(1, tags) for _, tags, *_ in page.lines]))
+    ratios = np.log(smoothed)
+    cut = upper_cluster(ratios)
+    content = ratios >= cut
+    around = content | (smoothed >= min(smoothed.std(), smoothed.mean()) / 2)
+    best = np.bincount(areas, sizes * content).argmax()
+    kept = np.zeros(len(areas), dtype=bool)
+    order = np.argsort(areas, kind="stable")
+    for lines in np.split(order, np.flatnonzero(np.diff(areas[order])) + 1):
+        area = areas[lines[0]]
+        if area in page.holders:
+            kept[lines] = area == best or np.average(ratios[lines], weights=sizes[lines]) >= cut
+        elif content[lines].any():
+            dense = np.flatnonzero(around[lines])
+            kept[lines[dense[0] : dense[-1] + 1]] = True
+            start = lines[dense[0]]
+            while start and page.lines[start - 1][3] in HEADINGS and areas[start - 1] not in page.holders:
+                start -= 1
+                kept[start] = True
+    return " ".join(page.lines[i][0] for i in np.flatnonzero(kept))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
