@@ -13,7 +13,7 @@ from txnrisk.llm.language import PieceModel, identify_language, learn_languages,
 from txnrisk.llm.quality import MEASURES, learn_quality_rules, text_counts, verdict, with_counts
 from txnrisk.llm.secrets import find_secrets
 from txnrisk.llm.token_counts import TokenStore
-from txnrisk.llm.toxicity import FuzzyLexicon, learn_toxicity, score_toxicity
+from txnrisk.llm.toxicity import FuzzyLexicon, ToxicityModel, learn_toxicity, score_toxicity
 
 
 def test_secrets_keep_places_and_tell_examples(spark):
@@ -140,6 +140,23 @@ def test_toxicity_learns_terms_spelling_errors_and_quotation(spark):
     assert learn_toxicity(docs.where("false"), docs.select("doc_id", F.lit(1).alias("toxic"))).score("x") < 0.5
 
 
+@pytest.mark.parametrize("text, quoted", [
+    ('they wrote "you are a really blorgface quazzlewit" to us', 2),
+    ("er sagte: „du bist doch wirklich ein blorgface, du quazzlewit“.", 2),
+    ("on lit « tu es vraiment un blorgface et quazzlewit » ici", 2),
+    ("the note: 'you're such a real blorgface, you quazzlewit'", 2),
+    ('a comment said: "you are all such a blorgface and quazzlewit', 2),
+    ('"a kind word" you are such a blorgface and quazzlewit "and more"', 0),
+    ('a 5" nail, you are such a blorgface and quazzlewit, a 6" nail', 0),
+    ('"never closed\n\nyou are such a blorgface and quazzlewit" he', 0),
+    ("don't be such a blorgface, it isn't good, you quazzlewit", 0),
+])
+def test_all_of_a_quoted_passage_counts_less(text, quoted):
+    # invented insults
+    model = ToxicityModel({("blorgface", 0): 4.0, ("quazzlewit", 0): 4.0})
+    assert model.evidence(text)[0] == 8 - 3 * quoted
+
+
 def test_forward_sum_equals_all_segmentations():
     model = PieceModel(["a", "ab", "b", "ba", "bab"], ["x"], pd.DataFrame([0.2, 0.3, 0.1, 0.25, 0.15]).to_numpy())
 

@@ -8,9 +8,11 @@ and stop after a few letters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -19,14 +21,49 @@ from pyspark.sql import DataFrame, functions as F
 from txnrisk.session import materialize, ship_package
 
 WORD = re.compile(r"[^\W_]+")
-#: Signs that open or close a quotation.
-QUOTES = "\"'“”„«»‘’"
+#: Signs that close a quotation, each with those that may have opened it. All of them can open one in some language.
+QUOTES = {'"': '"“”„', "'": "'‘", "“": "„“", "”": "“„”", "„": "", "«": "»", "»": "«»", "‘": "‚‘", "’": "‘‚’", "‚": "", "‹": "›", "›": "‹›"}
+#: Quotation marks, and the empty lines between paragraphs.
+MARK = re.compile(rf"[{''.join(QUOTES)}]|\n\s*\n")
 #: Words that report what others say (English, German, French, Spanish).
 REPORTING = frozenset("said says called calls quote quoted wrote term word sagte nannte zitat wort dit appelle citation mot dijo llama cita palabra".split())
 #: Words on either side of a match that belong to its context.
 WINDOW = 12
 
 
+def quotations(text: str) -> tuple[list[int], list[int]]:
+    """Where quoted passages of a lower-case text start, in order, and how far those up to each of them reach.
+
+    A passage ends in its paragraph. One that is not closed counts, up to there, if a reporting word is among the
+    4 words before it. Marks within words are apostrophes.
+    """
+    spans: list[tuple[int, int]] = []
+    opened: dict[str, int] = {}
+
+    def end_paragraph(at: int) -> None:
+        spans.extend((start, at) for start in opened.values() if not REPORTING.isdisjoint(WORD.findall(text[max(0, start - 100) : start])[-4:]))
+        opened.clear()
+
+    for m in MARK.finditer(text):
+        sign, at = m[0], m.start()
+        if sign not in QUOTES:
+            end_paragraph(at)
+            continue
+        before, after = text[at - 1 : at] or " ", text[at + 1 : at + 2] or " "
+        if before.isalnum() and after.isalnum():
+            continue
+        opens = not before.isalnum() and not after.isspace() and (before.isspace() or after.isalnum())
+        closes = not before.isspace() and not after.isalnum()
+        partner = next((o for o in QUOTES[sign] if o in opened), None)
+        if partner and (closes or not opens):
+            spans.append((opened.pop(partner), at))
+        elif not before.isalnum() and (opens or not closes):
+            opened[sign] = at
+    end_paragraph(len(text))
+    spans.sort()
+    return [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+
 class FuzzyLexicon:
     """Finds the lexicon entry that a word is, or begins with, within an edit distance that grows with the entry.
 
@@ -131,7 +168,7 @@ class ToxicityModel:
     def evidence(self, text: str | None) -> tuple[float, float]:
         """(evidence of the worst passage, evidence of the whole text, growing ever slower).
 
-        A match counts a quarter if it stands in quotation marks or after a reporting word: it is then more
+        A match counts a quarter if it stands in a quoted passage or after a reporting word: it is then more
         likely mentioned than meant. Matches close to each other add up.
         """
         lower = (text or "").lower()
@@ -140,12 +177,13 @@ class ToxicityModel:
             return 0.0, 0.0
         places, values = [], []
         before: list[str] = []
+        starts, reach = quotations(lower)
         for at, m in enumerate(WORD.finditer(lower)):
             word = m[0]
             if word in hits:
                 value = self.weights.get(hits[word], 0.0)
-                marked = m.start() and lower[m.start() - 1] in QUOTES and lower[m.end() : m.end() + 1] in tuple(QUOTES)
-                if marked or not REPORTING.isdisjoint(before[-4:]):
+                passage = bisect_right(starts, m.start()) - 1
+                if passage >= 0 and reach[passage] > m.start() or not REPORTING.isdisjoint(before[-4:]):
                     value /= 4
                 places.append(at)
                 values.append(value)
