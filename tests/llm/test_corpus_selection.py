@@ -173,3 +173,15 @@ def test_a_passage_after_an_earlier_place_of_its_seeds(spark):
     text = f" {words(rng, 50)} ".join([*parts, " ".join(item)])
     docs, benchmark = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(2, " ".join(item))], "item_id long, text string")
     assert [(r["n_words"], r["n_equal"]) for r in benchmark_overlaps(docs, benchmark).collect()] == [(15, 15)]
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    rng = random.Random(14)
+    texts = [words(rng, 60) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (3, texts[3]), (None, texts[3]), (8, texts[4]), (8, texts[4]), (8, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = {(None, texts[0]), (None, texts[1]), (7, texts[2]), (3, texts[3]), (8, texts[4]), (8, texts[5])}
+    kept = drop_near_duplicates(docs)
+    assert kept.count() == len(want) and {tuple(r) for r in kept.collect()} == want
+    benchmark = spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string")
+    assert {tuple(r) for r in drop_contaminated(kept, benchmark).collect()} == want - {(None, texts[0]), (7, texts[2])}

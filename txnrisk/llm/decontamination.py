@@ -164,5 +164,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark passage; columns stay as they are."""
-    return docs.join(materialize(benchmark_overlaps(docs, benchmark, **options).select("doc_id").distinct()), "doc_id", "left_anti")
+    """The documents that hold no benchmark passage; columns stay as they are.
+
+    Documents are told apart by a hash of their text, so null and repeated ids have no effect.
+    """
+    text = F.xxhash64("text")
+    leaks = benchmark_overlaps(docs.select(text.alias("doc_id"), "text"), benchmark, **options)
+    return docs.join(materialize(leaks.select(F.col("doc_id").alias("leaked")).distinct()), text == F.col("leaked"), "left_anti")

@@ -149,11 +149,13 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``. Columns stay as they are.
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``. Columns stay as they are.
 
-    Of rows that repeat a ``doc_id``, one stays.
+    Rows are told apart by a number of their own, so null and repeated ids lose no text; a null id comes last.
     """
-    kept = near_duplicates(docs, words).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
-    kept = materialize(kept)
-    rest = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
-    return rest.dropDuplicates(["doc_id"]) if kept.where("n > 1").limit(1).count() else rest
+    row = "near_duplicates_row"
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
+    kept = materialize(groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
