@@ -126,6 +126,15 @@ def test_rare_paths_and_rings(spark):
     assert approx == {("d1", 7, 0), ("d2", 8, 1), ("d3", 8, 1)}
 
 
+def test_small_rings_on_busy_keys_are_counted_exactly(spark):
+    rows = [(f"c{d}_{i}", f"d{d}", None) for d in range(200) for i in range(7 + d % 2)] + [(f"c{i}", "big", None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "customer_id string, device_id string, ip_address string")
+    # a coarse sketch for every key shows at once what a fine one does rarely
+    got = {r.device_id: (r.stat_device_shared_users, r.stat_is_fraud_ring) for r in D.approx_ring_sizes(df, rsd=0.2, sketch_rows=0).collect()}
+    assert got.pop("big")[1] == 1
+    assert got == {f"d{d}": (7 + d % 2, d % 2) for d in range(200)}
+
+
 FLAGS = ["stat_is_iso_anomaly", "stat_is_velocity_anomaly", "stat_is_fraud_ring", "stat_is_maha_anomaly",
          "stat_is_zscore_anomaly", "stat_is_mad_anomaly", "stat_is_structuring", "stat_is_odd_hour",
          "stat_is_poisson_anomaly", "stat_is_iqr_anomaly", "stat_is_benford_anomaly", "stat_is_high_entropy",

@@ -239,15 +239,16 @@ def ring_sizes(df: DataFrame, ring_size: int = DEFAULTS.ring_size) -> DataFrame:
 
 def approx_ring_sizes(df: DataFrame, ring_size: int = DEFAULTS.ring_size, rsd: float = 0.01,
                       sketch_rows: int = 10_000) -> DataFrame:
-    """As ``ring_sizes``, but keys with more than ``sketch_rows`` rows are counted by a HyperLogLog++ sketch.
+    """As ``ring_sizes``, but keys with many customers in more than ``sketch_rows`` rows are counted by a HyperLogLog++ sketch.
 
-    A sketch costs more than the few customers of an ordinary key, which are counted exactly.
+    Counts up to 16, or up to twice ``ring_size`` if that is more, are exact, so the ring flag is that of ``ring_sizes``.
     """
     out = df
+    exact = max(16, 2 * ring_size)
     for key, name in (("device_id", "stat_device_shared_users"), ("ip_address", "stat_ip_shared_users")):
         pairs = df.where(F.col(key).isNotNull()).groupBy(key, "customer_id").agg(F.count(F.lit(1)).alias("_n"))
         keys = pairs.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count("customer_id").alias("_exact"))
-        heavy = df.join(keys.where(F.col("_rows") > sketch_rows).select(key), key, "left_semi")
+        heavy = df.join(keys.where((F.col("_rows") > sketch_rows) & (F.col("_exact") > exact)).select(key), key, "left_semi")
         sketched = heavy.groupBy(key).agg(F.approx_count_distinct("customer_id", rsd).alias("_approx"))
         counts = keys.join(sketched, key, "left").select(key, F.coalesce("_approx", "_exact").cast("long").alias(name))
         out = out.join(counts, key, "left")
