@@ -9,6 +9,8 @@ from txnrisk.llm.html_text import extract_text
 from txnrisk.llm.language import identify_language, learn_languages, public_pieces
 from txnrisk.llm.mixing import plan_mix
 from txnrisk.llm.quality import learn_quality_rules, verdict, with_counts
+from txnrisk.llm.repeats import drop_repeats
+from txnrisk.llm.search import search
 from txnrisk.llm.secrets import find_secrets
 from txnrisk.llm.sharding import shard_by_bytes
 from txnrisk.llm.simhash import near_duplicates
@@ -101,3 +103,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 20 words that came earlier, and a digest of the others."""
+    left = drop_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
