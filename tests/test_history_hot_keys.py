@@ -34,7 +34,7 @@ def test_every_key_hot(spark, sf_small):
 
 def test_past_amount_stats_on_hot_path(spark, sf_mid):
     silver = silver_frame(spark, sf_mid)
-    out = history.past_amount_stats(silver, max_rows_per_key=30).select(
+    out = history.past_amount_stats(silver, block_rows=30).select(
         "transaction_id", "ingested_at", "customer_id", "transaction_timestamp",
         "past_count", "past_mean", "past_std", "past_median")
     assert_same_rows(out, R.CUSTOMER_PAST_AMOUNT_STATS, sf_mid)
@@ -52,7 +52,7 @@ def test_expanding_order_statistics_on_hot_path(spark, sf_mid):
     from txnrisk.operators import detectors as D
     from txnrisk.plans.scoring import prepared_holdout
 
-    stats = D.customer_window_stats(prepared_holdout(spark, sf_mid), max_rows_per_key=10)
+    stats = D.customer_window_stats(prepared_holdout(spark, sf_mid), block_rows=500)
     keys = ["transaction_id", "ingested_at", "customer_key", "transaction_timestamp", "amount_clean"]
     assert_same_rows(stats.select(*keys, "stat_is_iqr_anomaly"), R.AMOUNT_IQR_OUTLIERS, sf_mid)
     assert_same_rows(stats.select(*keys, "stat_modified_zscore", "stat_is_mad_anomaly"), R.AMOUNT_MAD_SCORE, sf_mid)

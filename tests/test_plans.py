@@ -24,13 +24,10 @@ def test_silver_is_one_scan_stage(spark, sf_small):
     assert "hashpartitioning" not in plan
 
 
-def test_customer_detectors_share_one_exchange(spark, sf_small):
-    prep = scoring.prepared_holdout(spark, sf_small)
-    plan = _plan(D.customer_window_stats(prep))
-    keyed = re.findall(r"Exchange hashpartitioning\(customer_key#\d+, \d+\)", plan)
-    # one exchange of the rows and two of partial aggregates (totals, entropy); the
-    # windows reuse the rows' partitioning, so there is no further exchange
-    assert len(keyed) == 3, plan
-    windows = plan.count("Window [")
-    assert windows >= 1
+def test_no_task_holds_a_whole_customer(spark, sf_small):
+    placed = D.in_time_order(scoring.holdout_rows(spark, sf_small))
+    plan = _plan(D.running_stats(placed))
+    # the rows are divided by customer and block; only one summary row a block is gathered by customer
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows and all("_block" in line or "_row" not in line for line in windows), plan
     assert "BatchEvalPython" not in plan

@@ -1,7 +1,7 @@
 """Statistical and behavioural detectors over prepared holdout rows.
 
-Per-customer statistics over "strictly earlier rows" share one window
-specification, so all of them run after a single exchange by customer.
+Statistics over a customer's strictly earlier rows are taken in blocks of rows, so
+that a customer with a large part of all rows is spread over many tasks.
 Per-customer totals (row count, Benford ratio, category entropy) and
 per-key counts (merchant paths, device and IP rings) are partial aggregates
 joined back by key; adaptive execution splits a hot key's side of that join.
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULTS
 from txnrisk.functions.stats import poisson_upper_tail
 from txnrisk.functions.text import trim_ws
+from txnrisk.operators.blocks import BLOCK_ROWS, earlier_quantiles, in_blocks, with_earlier
+from txnrisk.operators.history import with_context
 from txnrisk.operators.quantiles import exact_quantiles
+from txnrisk.session import materialize
 
 KEY = "customer_key"
 ORDER = ("transaction_timestamp", "transaction_id", "ingested_at")
@@ -61,148 +64,104 @@ def customer_totals(prep: DataFrame) -> DataFrame:
     )
 
 
-# Customers with more holdout rows than this get their expanding quantiles from
-# one sorted pass instead of windowed percentiles that re-sort the frame per row.
-ORDER_STATS_PASS_ROWS = 2_000
-
-
-def _interpolated(sorted_vals, q):
-    n = len(sorted_vals)
-    if n == 0:
-        return float("nan")
-    pos = q * (n - 1)
-    lo, hi = int(pos // 1), int(-(-pos // 1))
-    if lo == hi:
-        return sorted_vals[lo]
-    return (hi - pos) * sorted_vals[lo] + (pos - lo) * sorted_vals[hi]
-
-
-def _running_order_stats(pdf):
-    """Expanding quartiles, median, MAD and running share for one customer's rows."""
-    import bisect
-
-    import numpy as np
-    import pandas as pd
-
-    pdf = pdf.assign(_has_ing=pdf["ingested_at"].notna()).sort_values(
-        ["transaction_timestamp", "transaction_id", "_has_ing", "ingested_at"], kind="mergesort")
-    prefix, devs = [], []
-    out = {"_q1": [], "_q3": [], "_median": [], "_mad": [], "_share": []}
-    for i, v in enumerate(pdf["amount_clean"].to_numpy(dtype=float)):
-        q1, q3, med = (_interpolated(prefix, q) for q in (0.25, 0.75, 0.5))
-        out["_q1"].append(q1)
-        out["_q3"].append(q3)
-        out["_median"].append(med)
-        out["_mad"].append(_interpolated(devs, 0.5))
-        bisect.insort(prefix, v)
-        out["_share"].append(bisect.bisect_right(prefix, v) / (i + 1))
-        if not np.isnan(med):
-            bisect.insort(devs, abs(v - med))
-    return pd.DataFrame({"_rid": pdf["_rid"].to_numpy(), **{k: np.array(x, dtype=float) for k, x in out.items()}})
-
-
-def _order_stats(prep: DataFrame, max_rows_per_key: int) -> DataFrame:
-    """Adds _q (array of q1, q3), _median, _mad and stat_amount_percentile per row."""
-    from txnrisk.operators.history import split_hot_keys
-    from txnrisk.session import materialize, ship_package
-
-    w = Window.partitionBy(KEY).orderBy(*ORDER)
-    past = w.rowsBetween(Window.unboundedPreceding, -1)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    x = F.col("amount_clean")
-    normal, hot = split_hot_keys(prep, KEY, max_rows_per_key)
-    out = normal.withColumns({
-        "_q": F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).over(past),
-        "_median": F.percentile(x, F.lit(0.5)).over(past),
-        "_run_amounts": F.collect_list(x).over(run),
-        "_rn0": F.row_number().over(w),
-    })
-    out = out.withColumn("_mad", F.percentile(F.abs(x - F.col("_median")), F.lit(0.5)).over(past))
-    out = out.withColumn(
-        "stat_amount_percentile", (F.size(F.filter("_run_amounts", lambda v: v <= x)) / F.col("_rn0")).cast("double")
-    ).drop("_run_amounts", "_rn0")
-    if hot is None:
-        return out
-    ship_package(prep.sparkSession)
-    # ids are fixed by a checkpoint so that both sides of the join-back see the same ones
-    ided = materialize(hot.withColumn("_rid", F.monotonically_increasing_id()))
-    stats = ided.select(KEY, "_rid", *ORDER, "amount_clean").groupBy(KEY).applyInPandas(
-        _running_order_stats, "_rid long, _q1 double, _q3 double, _median double, _mad double, _share double")
-    nan_null = {c: F.when(~F.isnan(c), F.col(c)) for c in ("_q1", "_q3", "_median", "_mad")}
-    stats = stats.withColumns(nan_null).select(
-        "_rid", F.when(F.col("_q1").isNotNull(), F.array("_q1", "_q3")).alias("_q"), "_median", "_mad",
-        F.col("_share").alias("stat_amount_percentile"))
-    return out.unionByName(ided.join(stats, "_rid").drop("_rid"))
-
-
-def customer_window_stats(prep: DataFrame, cfg=DEFAULTS, max_rows_per_key: int = ORDER_STATS_PASS_ROWS) -> DataFrame:
-    """Adds every per-customer, earlier-rows statistic and its flag.
-
-    Columns: rows_in_window, stat_low_sample_size, IQR, z-score, MAD, running
-    percentile, 1 h burst count, Poisson p-value, hour deviation, cosine
-    similarity, merchant path, Benford ratio and category entropy.
+def hourly_bursts(prep: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """Counts the customer's rows in the hour that ends with each row. A task holds two hours of a customer."""
+    two_hours = Window.partitionBy(KEY, "_bucket")
+    so_far = F.count(F.lit(1)).over(two_hours.orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0))
+    older = F.count(F.lit(1)).over(
+        two_hours.orderBy(F.unix_micros("transaction_timestamp")).rangeBetween(Window.unboundedPreceding, -3_600_000_000))
+    out = with_context(prep, KEY, [], bucket_seconds=3600, carry_rows=0).withColumn("stat_txns_last_1h", so_far - older)
+    return out.where("_ctx = 0").drop("_bucket", "_ctx").withColumn(
+        "stat_is_velocity_anomaly", _flag(F.col("stat_txns_last_1h") >= cfg.burst_count))
+
+
+def in_time_order(prep: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The rows in blocks of each customer's time order, as the detectors below take them."""
+    return in_blocks(prep, KEY, ORDER, block_rows)
+
+
+def running_stats(placed: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """Compares each row with the averages of the customer's earlier rows: z-score, hour deviation, cosine similarity.
+
+    Adds the path from the previous merchant, and ``_hourly_rate``, the customer's earlier rows per hour, too.
     """
-    w = Window.partitionBy(KEY).orderBy(*ORDER)
-    past = w.rowsBetween(Window.unboundedPreceding, -1)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
     x, b = F.col("amount_clean"), F.col("balance_clean")
     hour = F.hour("transaction_timestamp").cast("double")
-    micros = F.unix_micros("transaction_timestamp")
-    before_hour = Window.partitionBy(KEY).orderBy(micros).rangeBetween(Window.unboundedPreceding, -3_600_000_000)
-
-    out = _order_stats(prep.join(customer_totals(prep), KEY, "left"), max_rows_per_key)
-    out = out.withColumns({
-        "_rn": F.row_number().over(w),
-        "_mean": F.avg(x).over(past),
-        "_std": F.stddev_samp(x).over(past),
-        "_old": F.count(F.lit(1)).over(before_hour),
-        "_first_ts": F.first("transaction_timestamp").over(run),
-        "_prev_ts": F.lag("transaction_timestamp").over(w),
-        "_hour_mean": F.avg(hour).over(past),
-        "_hour_std": F.stddev_samp(hour).over(past),
-        "_mean_b": F.avg(b).over(past),
-        "_prev_merchant": F.lag("merchant_name").over(w),
-    })
-    # MAD: each deviation is frozen against the median of its own time (see _order_stats)
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    zscore = F.when(F.col("_std") > 0, (x - F.col("_mean")) / F.col("_std")).otherwise(0.0)
-    mod_z = F.when(F.col("_median").isNotNull() & (F.col("_mad") > 0),
-                   0.6745 * (x - F.col("_median")) / F.col("_mad")).otherwise(0.0)
-    burst = (F.col("_rn") - F.col("_old")).cast("long")
-    n_prev = (F.col("_rn") - 1).cast("double")
-    span_h = F.when(F.col("_rn") > 2, (F.unix_micros("_prev_ts") - F.unix_micros("_first_ts")) / 3.6e9).otherwise(0.0)
-    lam = F.greatest(F.greatest(n_prev, F.lit(0.01)) / F.greatest(span_h, F.lit(1.0)), F.lit(0.01))
-    hour_dev = F.when(F.col("_hour_std") > 0, F.abs(hour - F.col("_hour_mean")) / F.col("_hour_std")).otherwise(0.0)
-    ua = F.coalesce(F.col("_mean"), x)
-    ub = F.coalesce(F.col("_mean_b"), b)
+    out = with_earlier(placed, {"x": x, "hour": hour, "b": b}, ["transaction_timestamp", "merchant_name"])
+    since_first = F.unix_micros(F.col("_last")["transaction_timestamp"]) - F.unix_micros(F.col("_first")["transaction_timestamp"])
+    span_h = F.when(F.col("_before") > 1, since_first / 3.6e9).otherwise(0.0)
+    rate = F.greatest(F.greatest(F.col("_before").cast("double"), F.lit(0.01)) / F.greatest(span_h, F.lit(1.0)), F.lit(0.01))
+    ua, ub = F.coalesce(F.col("_mean_x"), x), F.coalesce(F.col("_mean_b"), b)
     denom = F.sqrt(x * x + b * b) * F.sqrt(ua * ua + ub * ub)
-    cosine = (x * ua + b * ub) / F.when(denom == 0, 1.0).otherwise(denom)
-    path = F.when(F.col("merchant_name").isNotNull(),
-                  F.concat(F.coalesce(F.col("_prev_merchant"), F.lit("FIRST_TXN")), F.lit(" -> "), F.col("merchant_name")))
-
+    previous = F.coalesce(F.col("_last")["merchant_name"], F.lit("FIRST_TXN"))
     out = out.withColumns({
-        "stat_low_sample_size": _flag(F.col("rows_in_window") < 3),
-        "stat_is_iqr_anomaly": _flag((F.col("rows_in_window") > 2) & F.col("_q").isNotNull()
-                                     & (x > q3 + 1.5 * (q3 - q1))),
-        "stat_zscore": zscore,
-        "stat_modified_zscore": mod_z,
-        "stat_txns_last_1h": burst,
-        "stat_hour_deviation": hour_dev,
-        "stat_cosine_similarity": cosine,
-        "behavior_path": path,
-        "_lambda": lam,
+        "stat_zscore": F.when(F.col("_std_x") > 0, (x - F.col("_mean_x")) / F.col("_std_x")).otherwise(0.0),
+        "stat_hour_deviation": F.when(F.col("_std_hour") > 0, F.abs(hour - F.col("_mean_hour")) / F.col("_std_hour")).otherwise(0.0),
+        "stat_cosine_similarity": (x * ua + b * ub) / F.when(denom == 0, 1.0).otherwise(denom),
+        "behavior_path": F.when(F.col("merchant_name").isNotNull(), F.concat(previous, F.lit(" -> "), F.col("merchant_name"))),
+        "_hourly_rate": rate,
     })
-    out = out.withColumns({
+    return out.withColumns({
         "stat_is_zscore_anomaly": _flag(F.abs("stat_zscore") > cfg.zscore_limit),
-        "stat_is_mad_anomaly": _flag(F.abs("stat_modified_zscore") > cfg.mad_limit),
-        "stat_is_top_percentile": _flag(F.col("stat_amount_percentile") > cfg.top_percentile),
-        "stat_is_velocity_anomaly": _flag(F.col("stat_txns_last_1h") >= cfg.burst_count),
-        "stat_poisson_pvalue": poisson_upper_tail(F.col("stat_txns_last_1h"), F.col("_lambda")),
         "stat_is_odd_hour": _flag((hour <= cfg.odd_hour_max) & (F.col("stat_hour_deviation") > cfg.odd_hour_deviation)),
+    })
+
+
+def poisson_bursts(rows: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """How likely the hour's count is at the customer's rate so far; needs ``hourly_bursts`` and ``running_stats``."""
+    p = poisson_upper_tail(F.col("stat_txns_last_1h"), F.col("_hourly_rate"))
+    return rows.withColumn("stat_poisson_pvalue", p).withColumn(
+        "stat_is_poisson_anomaly", _flag(F.col("stat_poisson_pvalue") < cfg.poisson_alpha))
+
+
+def amount_ranks(placed: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """Places each amount among the customer's earlier ones: quartile fence and share of amounts up to it.
+
+    Adds ``_median`` of the earlier amounts, too. Needs ``rows_in_window``.
+    """
+    x = F.col("amount_clean")
+    out = placed.join(earlier_quantiles(placed, "amount_clean", (0.25, 0.5, 0.75), ranks=True), "_row")
+    q1, median, q3 = (F.col("_quantiles")[i] for i in range(3))
+    first = F.col("_quantiles")[0]
+    # the first row of a customer has no quartiles, and no number is above a missing one
+    return out.withColumns({
+        "stat_is_iqr_anomaly": _flag((F.col("rows_in_window") > 2) & ~F.isnan(first) & (x > q3 + 1.5 * (q3 - q1))),
+        "_median": F.when(~F.isnan(median), median),
+        "stat_amount_percentile": F.col("_up_to") / F.col("_values"),
+    }).drop("_quantiles", "_up_to", "_values").withColumn("stat_is_top_percentile", _flag(F.col("stat_amount_percentile") > cfg.top_percentile))
+
+
+def median_deviation(ranked: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """Modified z-score after ``amount_ranks``; each earlier deviation is the one from the median of its own time."""
+    x = F.col("amount_clean")
+    rows = materialize(ranked.withColumn("_deviation", F.abs(x - F.col("_median"))))
+    out = rows.join(earlier_quantiles(rows, "_deviation", (0.5,)), "_row")
+    mad = F.col("_quantiles")[0]
+    score = F.when(F.col("_median").isNotNull() & ~F.isnan(mad) & (mad > 0), 0.6745 * (x - F.col("_median")) / mad).otherwise(0.0)
+    return out.withColumn("stat_modified_zscore", score).drop("_quantiles", "_up_to", "_values", "_deviation").withColumn(
+        "stat_is_mad_anomaly", _flag(F.abs("stat_modified_zscore") > cfg.mad_limit))
+
+
+def with_totals(prep: DataFrame, cfg=DEFAULTS) -> DataFrame:
+    """Adds each customer's totals and the flags that need nothing else."""
+    return prep.join(customer_totals(prep), KEY, "left").withColumns({
+        "stat_low_sample_size": _flag(F.col("rows_in_window") < 3),
         "stat_is_benford_anomaly": _flag(F.col("stat_benford_hi_ratio") > cfg.benford_ratio),
     })
-    out = out.withColumn("stat_is_poisson_anomaly", _flag(F.col("stat_poisson_pvalue") < cfg.poisson_alpha))
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def customer_window_stats(prep: DataFrame, cfg=DEFAULTS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Adds every per-customer statistic and its flag: totals, hourly bursts, and comparisons with earlier rows.
+
+    No task holds a whole customer: see ``blocks``.
+    """
+    placed = in_time_order(hourly_bursts(with_totals(prep, cfg), cfg), block_rows)
+    ranked = median_deviation(amount_ranks(placed, cfg), cfg)
+    return drop_helpers(poisson_bursts(running_stats(ranked, cfg), cfg))
+
+
+def drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def structuring(df: DataFrame) -> DataFrame:

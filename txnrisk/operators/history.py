@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.blocks import BLOCK_ROWS, earlier_quantiles, in_blocks, with_earlier
+
 DAY = 86400
 
 # Keys with more rows than this take the day-bucketed path; all others use one
@@ -78,6 +80,8 @@ def split_hot_keys(rows: DataFrame, key: str, max_rows_per_key: int = HOT_KEY_RO
     normal = tagged.join(hot_b, "_hk", "left_anti").drop("_hk")
     heavy = tagged.join(hot_b, "_hk", "left_semi").drop("_hk")
     return normal, heavy
+
+
 ORDER = ("transaction_timestamp", "transaction_id", "ingested_at")
 
 
@@ -218,68 +222,13 @@ def device_history(silver: DataFrame, max_rows_per_key: int | None = None, **hot
     return cumulative_count(silver, "device_id", "device_risk_score", max_rows_per_key, **hot)
 
 
-# Keys with more rows than this get their expanding median from a sorted
-# prefix in one pass; Spark's windowed percentile re-sorts its frame per row.
-MEDIAN_PASS_ROWS = 2_000
-
-
-def _running_amount_stats(pdf):
-    import bisect
-
-    import numpy as np
-    import pandas as pd
-
-    pdf = pdf.assign(_null_ing=pdf["ingested_at"].notna()).sort_values(
-        ["transaction_timestamp", "transaction_id", "_null_ing", "ingested_at"], kind="mergesort")
-    x = pdf["amount_clean"].astype(float)
-    seen = x.notna().astype(int).cumsum().shift(1, fill_value=0)
-    mean = x.expanding().mean().shift(1)
-    std = x.expanding(min_periods=2).std().shift(1)
-    prefix, medians = [], []
-    for v in x.to_numpy():
-        n = len(prefix)
-        medians.append(np.nan if n == 0 else (prefix[n // 2] if n % 2 else (prefix[n // 2 - 1] + prefix[n // 2]) / 2))
-        if not np.isnan(v):
-            bisect.insort(prefix, v)
-    return pd.DataFrame({
-        "_rid": pdf["_rid"].to_numpy(),
-        "past_count": seen.to_numpy().astype("int64"),
-        "past_mean": mean.to_numpy(),
-        "past_std": std.to_numpy(),
-        "past_median": np.array(medians, dtype=float),
-    })
-
-
-def past_amount_stats(rows: DataFrame, key: str = "customer_id", max_rows_per_key: int = MEDIAN_PASS_ROWS) -> DataFrame:
-    """Adds past_count, past_mean, past_std (sample) and past_median over strictly earlier rows.
-
-    Ordinary keys use Spark windows. Keys above ``max_rows_per_key`` rows are
-    handled by one grouped pandas pass that keeps the earlier amounts sorted,
-    so the median costs O(log n) per row instead of a sort of the whole frame.
-    """
-    from txnrisk.session import materialize, ship_package
-
-    normal, hot = split_hot_keys(rows, key, max_rows_per_key)
-    past = Window.partitionBy(key).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    x = F.col("amount_clean")
-    out = normal.withColumns({
-        "past_count": F.count(x).over(past),
-        "past_mean": F.avg(x).over(past),
-        "past_std": F.stddev_samp(x).over(past),
-        "past_median": F.percentile(x, F.lit(0.5)).over(past),
-    })
-    if hot is None:
-        return out
-    ship_package(rows.sparkSession)
-    # ids are fixed by a checkpoint so that both branches of the join-back see the same ones
-    ided = materialize(hot.withColumn("_rid", F.monotonically_increasing_id()))
-    stats = (
-        ided.select(key, "_rid", *ORDER, "amount_clean")
-        .groupBy(key)
-        .applyInPandas(_running_amount_stats,
-                       "_rid long, past_count long, past_mean double, past_std double, past_median double")
-    )
-    return out.unionByName(ided.join(stats, "_rid").drop("_rid"))
+def past_amount_stats(rows: DataFrame, key: str = "customer_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Adds past_count, past_mean, past_std (sample) and past_median over strictly earlier rows."""
+    placed = in_blocks(rows, key, ORDER, block_rows)
+    out = with_earlier(placed, {"x": F.col("amount_clean")}, ["_row"]).join(earlier_quantiles(placed, "amount_clean", (0.5,)), "_row")
+    median = F.col("_quantiles")[0]
+    return out.select(*rows.columns, F.col("_n_x").alias("past_count"), F.col("_mean_x").alias("past_mean"),
+                      F.col("_std_x").alias("past_std"), F.when(~F.isnan(median), median).alias("past_median"))
 
 
 def customer_activity(

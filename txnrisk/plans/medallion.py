@@ -215,6 +215,6 @@ def customer_past_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample deviation and median of each customer's strictly earlier amounts."""
     from txnrisk.operators.history import past_amount_stats
 
-    return silver_frame(spark, folder).transform(past_amount_stats).select(
-        "transaction_id", "ingested_at", "customer_id", "transaction_timestamp",
-        "past_count", "past_mean", "past_std", "past_median")
+    columns = ["transaction_id", "ingested_at", "customer_id", "transaction_timestamp"]
+    rows = past_amount_stats(silver_frame(spark, folder).select(*columns, "amount_clean"))
+    return rows.select(*columns, "past_count", "past_mean", "past_std", "past_median")

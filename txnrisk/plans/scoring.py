@@ -59,10 +59,6 @@ def prepared_holdout(spark: SparkSession, folder: str, gold: bool = False) -> Da
     return materialize(holdout_rows(spark, folder, gold))
 
 
-def window_detectors(spark: SparkSession, folder: str) -> DataFrame:
-    return D.customer_window_stats(prepared_holdout(spark, folder))
-
-
 def detectors_for(prepared: DataFrame) -> DataFrame:
     """Prepared holdout rows with every detector column."""
     base = (
@@ -116,43 +112,52 @@ def low_sample_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- per-customer detectors ------------------------------------------------------------
 
+def _compared(spark, folder):
+    """Holdout rows, compared with the averages of the customer's earlier ones."""
+    return D.running_stats(D.in_time_order(holdout_rows(spark, folder)))
+
+
+def _ranked(spark, folder):
+    """Holdout rows, placed among the customer's earlier amounts."""
+    return D.amount_ranks(D.in_time_order(D.with_totals(holdout_rows(spark, folder))))
+
+
 def amount_iqr_outliers(spark, folder):
-    return window_detectors(spark, folder).select(*OUT_KEYS, "amount_clean", "stat_is_iqr_anomaly")
+    return _ranked(spark, folder).select(*OUT_KEYS, "amount_clean", "stat_is_iqr_anomaly")
 
 
 def amount_zscore(spark, folder):
-    return window_detectors(spark, folder).select(*OUT_KEYS, "amount_clean", "stat_zscore", "stat_is_zscore_anomaly")
+    return _compared(spark, folder).select(*OUT_KEYS, "amount_clean", "stat_zscore", "stat_is_zscore_anomaly")
 
 
 def amount_mad_score(spark, folder):
-    return window_detectors(spark, folder).select(
-        *OUT_KEYS, "amount_clean", "stat_modified_zscore", "stat_is_mad_anomaly")
+    return D.median_deviation(_ranked(spark, folder)).select(*OUT_KEYS, "amount_clean", "stat_modified_zscore", "stat_is_mad_anomaly")
 
 
 def amount_running_percentile(spark, folder):
-    return window_detectors(spark, folder).select(
-        *OUT_KEYS, "amount_clean", "stat_amount_percentile", "stat_is_top_percentile")
+    return _ranked(spark, folder).select(*OUT_KEYS, "amount_clean", "stat_amount_percentile", "stat_is_top_percentile")
 
 
 def burst_velocity_1h(spark, folder):
-    return window_detectors(spark, folder).select(*OUT_KEYS, "stat_txns_last_1h", "stat_is_velocity_anomaly")
+    return D.hourly_bursts(holdout_rows(spark, folder)).select(*OUT_KEYS, "stat_txns_last_1h", "stat_is_velocity_anomaly")
 
 
 def poisson_burst(spark, folder):
-    return window_detectors(spark, folder).select(
+    placed = D.in_time_order(D.hourly_bursts(holdout_rows(spark, folder)))
+    return D.poisson_bursts(D.running_stats(placed)).select(
         *OUT_KEYS, "stat_txns_last_1h", "stat_poisson_pvalue", "stat_is_poisson_anomaly")
 
 
 def odd_hour_deviation(spark, folder):
-    return window_detectors(spark, folder).select(*OUT_KEYS, "stat_hour_deviation", "stat_is_odd_hour")
+    return _compared(spark, folder).select(*OUT_KEYS, "stat_hour_deviation", "stat_is_odd_hour")
 
 
 def spend_cosine_similarity(spark, folder):
-    return window_detectors(spark, folder).select(*OUT_KEYS, "stat_cosine_similarity")
+    return _compared(spark, folder).select(*OUT_KEYS, "stat_cosine_similarity")
 
 
 def benford_high_digits(spark, folder):
-    return window_detectors(spark, folder).select(
+    return D.with_totals(holdout_rows(spark, folder)).select(
         *OUT_KEYS, "amount_clean", "stat_benford_hi_ratio", "stat_is_benford_anomaly")
 
 
@@ -162,14 +167,13 @@ def structuring_amounts(spark, folder):
 
 
 def rare_merchant_paths(spark, folder):
-    return window_detectors(spark, folder).transform(D.rare_paths).select(
-        *OUT_KEYS, "behavior_path", "path_count", "stat_is_rare_behavior_path")
+    paths = D.rare_paths(materialize(_compared(spark, folder).select(*OUT_KEYS, "behavior_path")))
+    return paths.select(*OUT_KEYS, "behavior_path", "path_count", "stat_is_rare_behavior_path")
 
 
 def category_entropy(spark, folder):
-    rows = materialize(window_detectors(spark, folder).select(
-        *OUT_KEYS, "merchant_category_code", "stat_behavior_entropy"))
-    return D.high_entropy(rows)
+    rows = D.with_totals(holdout_rows(spark, folder))
+    return D.high_entropy(materialize(rows.select(*OUT_KEYS, "merchant_category_code", "stat_behavior_entropy")))
 
 
 # ---- global detectors ------------------------------------------------------------------
@@ -192,7 +196,8 @@ def approx_ring_sizes(spark, folder):
 
 
 def isolation_forest_scores(spark, folder):
-    base = materialize(window_detectors(spark, folder))
+    placed = D.in_time_order(D.hourly_bursts(holdout_rows(spark, folder)))
+    base = materialize(D.drop_helpers(D.running_stats(placed)))
     base = D.mahalanobis(base)
     return isolation_scores(base).select(*OUT_KEYS, "stat_iso_score", "stat_is_iso_anomaly")
 
