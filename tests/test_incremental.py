@@ -115,6 +115,15 @@ def test_silver_stream_resumes_without_loss_or_duplicates(spark, sf_small):
     assert _rows(got) == _rows(to_silver(raw).select(*SILVER_SCHEMA.names))
 
 
+def test_silver_stream_reads_a_file_or_a_folder(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="txnrisk-test-")
+    raw = read_raw(spark, sf_small)
+    raw.repartition(3).write.parquet(f"{base}/raw_transactions.parquet")
+    want = _rows(to_silver(raw).select(*SILVER_SCHEMA.names))
+    assert _rows(medallion.silver_stream(spark, sf_small)) == want
+    assert _rows(medallion.silver_stream(spark, base)) == want
+
+
 def test_gold_stream_in_order_equals_rebuild(spark, sf_small):
     lists = read_watchlists(spark, sf_small)
     stamped, loads = _in_order_loads(spark, sf_small)

@@ -23,15 +23,20 @@ from pyspark.sql import functions as F
 from txnrisk.functions.ranks import Ranks
 from txnrisk.session import materialize, ship_package
 
-BLOCK_ROWS = 200_000
+BLOCK_ROWS = 100_000
+TOLD = "_key string, _block int, _value double, _n long, _before long, _level int, _below long"
 EARLIER = (Window.unboundedPreceding, -1)
 
 
-def in_blocks(rows: DataFrame, key: str, order, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The rows, stored, with ``_key`` (the key, never NULL), ``_block`` and ``_row``, which ascends in a key's order."""
-    blocks = max(-(-rows.count() // block_rows), rows.sparkSession.sparkContext.defaultParallelism)
+def in_blocks(rows: DataFrame, key: str, order, block_rows: int = BLOCK_ROWS, together: int | None = None) -> DataFrame:
+    """The rows, stored, with ``_key`` (the key, never NULL), ``_block`` and ``_row``, which ascends in a key's order.
+
+    Rows of a key that are equal in the first ``together`` columns of ``order`` stay in one block.
+    """
+    rows = materialize(rows)  # counted, sampled for the cuts, and sorted
+    blocks = max(1, -(-rows.count() // block_rows))
     named = rows.withColumn("_key", F.when(F.col(key).isNull(), "").otherwise(F.concat(F.lit("="), F.col(key).cast("string"))))
-    cut = named.repartitionByRange(blocks, "_key", *order).sortWithinPartitions("_key", *order)
+    cut = named.repartitionByRange(blocks, "_key", *order[:together]).sortWithinPartitions("_key", *order)
     return materialize(cut.withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
@@ -158,6 +163,22 @@ def earlier_quantiles(placed: DataFrame, value: str, levels, ranks: bool = False
     """
     ship_package(placed.sparkSession)
     rows = placed.select("_key", "_block", "_row", F.col(value).cast("double").alias("_value"))
+    blocks = (rows.agg(F.max("_block")).first()[0] or 0) + 1
+    told = _told_to_blocks(rows, blocks, levels, ranks) if blocks > 1 else rows.sparkSession.createDataFrame([], TOLD)
+    return rows.unionByName(told, allowMissingColumns=True).groupBy("_block").applyInPandas(
+        _block_quantiles(tuple(levels)), "_row long, _quantiles array<double>, _up_to long, _values long")
+
+
+def held_before(cells: DataFrame, later: DataFrame, by: str) -> DataFrame:
+    """For each of the blocks ``later`` and each value of ``by``: ``_held``, the sum of ``_n`` over the key's earlier blocks."""
+    asked = cells.select("_key", by).distinct().join(F.broadcast(later), "_key").withColumn("_asked", F.lit(True))
+    held = F.sum("_n").over(Window.partitionBy("_key", by).orderBy("_block").rangeBetween(*EARLIER))
+    grid = cells.unionByName(asked, allowMissingColumns=True).withColumn("_held", F.coalesce(held, F.lit(0)))
+    return grid.where("_asked").drop("_n", "_asked")
+
+
+def _told_to_blocks(rows: DataFrame, blocks: int, levels, ranks: bool) -> DataFrame:
+    """What each block has to know of its first key's earlier values (see ``_block_quantiles``)."""
     whole = Window.partitionBy("_key")
     sizes = rows.groupBy("_key", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.count("_value").alias("_m"))
     sizes = sizes.withColumns({"_before": F.sum("_m").over(whole.orderBy("_block").rowsBetween(*EARLIER)),
@@ -168,16 +189,12 @@ def earlier_quantiles(placed: DataFrame, value: str, levels, ranks: bool = False
 
     counts = rows.where(F.col("_value").isNotNull()).join(F.broadcast(later.select("_key").distinct()), "_key", "left_semi")
     counts = counts.groupBy("_key", "_value", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = (rows.agg(F.max("_block")).first()[0] or 0) + 1
     ranges = materialize(counts.repartitionByRange(blocks, "_key", "_value", "_block")
                          .withColumn("_range", F.spark_partition_id()))
 
     # how many earlier values each block has in each range, and in all lower ranges
     cells = ranges.groupBy("_key", "_range", "_block").agg(F.sum("_n").alias("_n"))
-    asked = cells.select("_key", "_range").distinct().join(F.broadcast(later), "_key")
-    grid = cells.unionByName(asked, allowMissingColumns=True)
-    held = F.sum("_n").over(Window.partitionBy("_key", "_range").orderBy("_block").rangeBetween(*EARLIER))
-    grid = grid.withColumn("_held", F.coalesce(held, F.lit(0))).where("_before IS NOT NULL").drop("_n")
+    grid = held_before(cells, later, "_range")
     lower = F.sum("_held").over(Window.partitionBy("_key", "_block").orderBy("_range").rowsBetween(*EARLIER))
     grid = materialize(grid.withColumn("_lower", F.coalesce(lower, F.lit(0))))
 
@@ -193,14 +210,10 @@ def earlier_quantiles(placed: DataFrame, value: str, levels, ranks: bool = False
         .groupBy(F.col("_to").alias("_block"), "_key", "_before", "_level", "_value")
         .agg(F.sum("_n").alias("_n"), F.min("_below").alias("_below"))
     )
-    parts = [rows, told]
-    if ranks:
-        within = ranges.groupBy("_range").applyInPandas(
-            _range_counts, "_key string, _block int, _range int, _value double, _below long")
-        parts.append(within.join(grid, ["_key", "_block", "_range"]).select(
-            "_key", "_block", "_value", "_before", (F.col("_below") + F.col("_lower")).alias("_below"), F.lit(-1).alias("_level")))
-    both = parts[0]
-    for part in parts[1:]:
-        both = both.unionByName(part, allowMissingColumns=True)
-    return both.groupBy("_block").applyInPandas(
-        _block_quantiles(tuple(levels)), "_row long, _quantiles array<double>, _up_to long, _values long")
+    if not ranks:
+        return told
+    within = ranges.groupBy("_range").applyInPandas(
+        _range_counts, "_key string, _block int, _range int, _value double, _below long")
+    return told.unionByName(within.join(grid, ["_key", "_block", "_range"]).select(
+        "_key", "_block", "_value", "_before", (F.col("_below") + F.col("_lower")).alias("_below"), F.lit(-1).alias("_level")),
+        allowMissingColumns=True)

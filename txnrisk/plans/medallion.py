@@ -18,6 +18,7 @@ from txnrisk.operators.rules import add_baseline_decision, add_watchlist_flags
 from txnrisk.schemas import GOLD_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from txnrisk.session import work_dir
 from txnrisk.sources import land_raw, read_raw, read_table, read_watchlists, replace_table
+from txnrisk.sources.tables import is_folder
 
 
 def silver_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,12 +161,14 @@ def medallion_refresh(spark: SparkSession, folder: str, tables: str | None = Non
 
 
 def silver_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the raw files of ``folder`` into silver and return what the stream wrote."""
+    """Stream the raw table of ``folder``, one file or a folder of files, into silver and return what the stream wrote."""
     from txnrisk.streaming import start_silver_stream
 
     base = work_dir(spark, "silver-stream")
-    query = start_silver_stream(spark, folder, f"{base}/silver", f"{base}/checkpoint",
-                                file_glob="raw_transactions.parquet")
+    table = f"{folder.rstrip('/')}/raw_transactions.parquet"
+    # a stream reads folders: the table itself, or the one file of that name
+    source = (table, None) if is_folder(spark, table) else (folder, "raw_transactions.parquet")
+    query = start_silver_stream(spark, source[0], f"{base}/silver", f"{base}/checkpoint", file_glob=source[1])
     query.awaitTermination()
     return spark.read.schema(SILVER_SCHEMA).parquet(f"{base}/silver")
 

@@ -119,7 +119,7 @@ def _compared(spark, folder):
 
 def _ranked(spark, folder):
     """Holdout rows, placed among the customer's earlier amounts."""
-    return D.amount_ranks(D.in_time_order(D.with_totals(holdout_rows(spark, folder))))
+    return D.amount_ranks(D.in_time_order(D.with_totals(prepared_holdout(spark, folder))))
 
 
 def amount_iqr_outliers(spark, folder):
@@ -157,7 +157,7 @@ def spend_cosine_similarity(spark, folder):
 
 
 def benford_high_digits(spark, folder):
-    return D.with_totals(holdout_rows(spark, folder)).select(
+    return D.with_totals(prepared_holdout(spark, folder)).select(
         *OUT_KEYS, "amount_clean", "stat_benford_hi_ratio", "stat_is_benford_anomaly")
 
 
@@ -172,7 +172,7 @@ def rare_merchant_paths(spark, folder):
 
 
 def category_entropy(spark, folder):
-    rows = D.with_totals(holdout_rows(spark, folder))
+    rows = D.with_totals(prepared_holdout(spark, folder))
     return D.high_entropy(materialize(rows.select(*OUT_KEYS, "merchant_category_code", "stat_behavior_entropy")))
 
 

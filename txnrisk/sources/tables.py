@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from txnrisk.schemas import RAW_SCHEMA, conform
 
-COMMIT_SCHEMA = "commit long, replaces boolean, part string"
+COMMIT_SCHEMA = "commit long, replaces boolean, part string, instead_of string"
 Watchlists = namedtuple("Watchlists", ["bad_ips", "drop_houses", "target_bins"])
 
 
@@ -37,6 +37,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of files rather than one file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan over the cluster when it yields fewer splits than task slots.
 
@@ -70,7 +76,8 @@ def _parts(spark: SparkSession, path: str) -> tuple[int, list[str]]:
     """(number of commits, data folders of the current version)."""
     commits = read_table_or_empty(spark, f"{path}/commits", COMMIT_SCHEMA).orderBy("commit").collect()
     start = max((i for i, c in enumerate(commits) if c["replaces"]), default=0)
-    return len(commits), [f"{path}/data/{c['part']}" for c in commits[start:]]
+    gone = {c["instead_of"] for c in commits[start:]}
+    return len(commits), [f"{path}/data/{c['part']}" for c in commits[start:] if c["part"] not in gone]
 
 
 def _commit(df: DataFrame, path: str, schema: StructType, replaces: bool) -> DataFrame:
@@ -78,7 +85,7 @@ def _commit(df: DataFrame, path: str, schema: StructType, replaces: bool) -> Dat
     spark, path, part = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
     conform(df, schema).write.parquet(f"{path}/data/{part}")
     number, _ = _parts(spark, path)
-    spark.createDataFrame([(number, replaces, part)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    spark.createDataFrame([(number, replaces, part, None)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
     return spark.read.schema(schema).parquet(f"{path}/data/{part}")
 
 
@@ -98,6 +105,24 @@ def append_table(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     return _commit(df, path, schema, False)
 
 
+def read_table_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current rows of a stored table and, as ``_part``, the data folder that holds each."""
+    return read_table(spark, path, schema).withColumn("_part", F.regexp_extract(F.input_file_name(), ".*/data/(.+)/[^/]+$", 1))
+
+
+def rewrite_parts(df: DataFrame, path: str, schema: StructType) -> None:
+    """Replace the data folders named in ``_part`` with the rows of ``df``; all others stay as they are."""
+    spark, path, new = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    parts = [r[0] for r in df.select("_part").distinct().collect()]  # one for each write to the table
+    if not parts:
+        return
+    place = F.array_position(F.lit(parts), F.col("_part"))
+    df.select(*schema.names, place.alias("place")).write.partitionBy("place").parquet(f"{path}/data/{new}")
+    number, _ = _parts(spark, path)
+    commits = [(number + i, False, f"{new}/place={i + 1}", part) for i, part in enumerate(parts)]
+    spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
 def land_raw(batch: DataFrame, path: str, reset: bool = False) -> None:
     """Land a batch as 37 text columns: replace the raw table on reset, append otherwise.
 
