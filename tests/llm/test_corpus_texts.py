@@ -6,8 +6,10 @@ import re
 
 import pandas as pd
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
+from txnrisk.llm import token_counts
 from txnrisk.llm.html_text import extract_text, main_text
 from txnrisk.llm.language import PieceModel, identify_language, learn_languages, public_pieces
 from txnrisk.llm.quality import MEASURES, learn_quality_rules, text_counts, verdict, with_counts
@@ -99,6 +101,31 @@ def test_articles_are_found_by_their_text(body, text):
     assert main_text(f"<html><body>{body}</body></html>") == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'>%s</div>", "<div class='post no-comments'>%s</div>", "<form><p>Find</p>%s</form>",
+    "<nav><ul><li><a href=x>Menu</a></li></ul>%s", "<div class=sidebar>%s</div><footer>Imprint</footer>",
+])
+@pytest.mark.parametrize("element", ["article", "section"])
+def test_nothing_that_surrounds_an_article_hides_it(page, element):
+    assert main_text("<html><body>" + page % f"<{element}>{STORY * 5}</{element}>" + "</body></html>") == " ".join([TOLD] * 5)
+
+
+def test_article_keeps_its_headers_and_malformed_parts_do_no_harm():
+    page = f"<article><div class='page-header'><h1>Flood</h1></div><p class='related-work'>Seen before.</p>{STORY}</article>"
+    assert main_text("</i>" * 20_000 + page) == f"Flood Seen before. {TOLD}"
+    assert main_text("a<![foo[x]]>b <![ c<p>d") == "ab d"
+
+
+def test_token_counts_of_long_white_space(monkeypatch):
+    encoding = tiktoken.Encoding("bytes", pat_str=token_counts.PATTERN, mergeable_ranks={bytes([b]): b for b in range(256)} | {b"  ": 256, b"    ": 257, b" a": 258}, special_tokens={})
+    assert token_counts.count_tokens(encoding, "b" + " " * 1_000_001 + "a") == 1 + 250_000 + 1
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(r"\s{3,}"))
+    rng = random.Random(5)
+    for _ in range(3_000):
+        text = "".join(rng.choice("     \n\t\u00a0ab1!") for _ in range(rng.randrange(25)))
+        assert token_counts.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain &am", "x"), (4, "<p>" * 3_000 + "deep", "x"), (5, "<article><p>cut <a hre", "x")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string"))

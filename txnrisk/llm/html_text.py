@@ -7,7 +7,7 @@ where articles are.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -16,14 +16,23 @@ from pyspark.sql import DataFrame, functions as F
 
 from txnrisk.session import ship_package
 
-#: Elements whose text is never part of an article.
-ASIDE = frozenset("script style template noscript iframe object svg math canvas audio video head title nav footer aside form button select textarea dialog menu".split())
+#: Elements whose content is not text of the page.
+SILENT = frozenset("script style template noscript iframe object svg math canvas audio video head title button select textarea".split())
+#: Elements that usually stand around an article.
+ASIDE = frozenset("nav footer aside form dialog menu".split())
 #: Elements that end a block of text.
 BLOCKS = frozenset("address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark what surrounds an article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|menu|navbar|navigation|nav|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|comments?|replies|disqus|share|social|related|complementary|contentinfo|search|login)(?:$|[\s_-])", re.I)
+#: Class names, ids and roles of what usually stands around an article.
+MARKS = frozenset("""
+ad ads advert adverts advertisement ad-slot ad-banner sponsor sponsored promo banner cookie cookies cookie-notice cookie-banner consent
+notice newsletter newsletter-signup subscribe popup modal menu navbar navigation nav nav-menu site-nav breadcrumb breadcrumbs sidebar
+footer site-footer masthead site-header comment comments comment-list comments-area replies disqus share social share-buttons
+social-share related related-posts complementary contentinfo search login
+""".split())
+#: Lines of so many characters are running text.
+DENSE = 60
 #: Elements that often hold an article.
 HOLDERS = ("article", "main")
 #: Elements that divide a page into areas.
@@ -34,47 +43,55 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, area, element) for each block.
+    """Collects (text, tags, area, element, aside) for each block.
 
     An area is the innermost element of ``AREAS``, by number, or 0 for the page. An article element is one area
-    with all elements in it but further articles. ``holders`` has the numbers of article and main elements.
+    with all elements in it but further articles. ``holders`` has the numbers of article and main elements. An aside is
+    the innermost element that usually stands around an article, by number, or 0; ``asides`` has the one around each.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, str]] = []
+        self.lines: list[tuple[str, int, int, str, int]] = []
         self.block = ""
-        self.open: list[tuple[str, bool, int]] = []  # (element, whether it hides its text, the area around it)
-        self.hidden, self.tags, self.area, self.areas = 0, 0, 0, 0
+        self.open: list[tuple[str, bool, int, int, int]] = []  # (element, whether silent; area, aside and tags around it)
+        self.named = Counter()  # open elements by name
+        self.silent, self.tags, self.area, self.areas = 0, 0, 0, 0
         self.inside, self.articles = 0, 0  # open elements of HOLDERS, and those that are articles
         self.holders: set[int] = set()
+        self.aside, self.asides = 0, [0]
         self.text: list[str] = []
 
     def end_block(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.tags, self.area, self.block))
+            self.lines.append((line, self.tags, self.area, self.block, self.aside))
             self.tags = 0
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += not self.hidden
+        self.tags += not self.silent
         if tag in BLOCKS:
             self.end_block()
             self.block = tag
         if tag in VOID:
             return
-        marked = tag not in ("html", "body", *HOLDERS) and any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
-        hides = tag in ASIDE or marked or tag == "header" and not self.inside
-        if hides and not self.hidden:
+        marked = tag not in ("html", "body", *HOLDERS) and any(
+            k in ("class", "id", "role") and v and not MARKS.isdisjoint(v.lower().split()) for k, v in attrs)
+        apart = tag in ASIDE or marked or tag == "header" and not self.inside
+        if apart or tag in SILENT and not self.silent:
             self.end_block()
-        self.open.append((tag, hides, self.area))
+        self.open.append((tag, tag in SILENT, self.area, self.aside, self.tags))
+        self.named[tag] += 1
+        if apart:
+            self.asides.append(self.aside)
+            self.aside, self.tags = len(self.asides) - 1, 0
         if tag == "article" or tag in AREAS and not self.articles:
             self.end_block()
             self.areas += 1
             self.area = self.areas
             if tag in HOLDERS:
                 self.holders.add(self.area)
-        self.hidden += hides
+        self.silent += tag in SILENT
         self.inside += tag in HOLDERS
         self.articles += tag == "article"
 
@@ -84,26 +101,46 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += not self.hidden
+        self.tags += not self.silent
         if tag in BLOCKS:
             self.end_block()
-        if not any(t == tag for t, *_ in reversed(self.open)):
-            return
-        while self.open:  # elements that were left open end with the one around them
-            name, hides, around = self.open.pop()
-            if hides or around != self.area:
+        while self.named[tag]:  # elements that were left open end with the one around them
+            name, silent, area, aside, tags = self.open.pop()
+            self.named[name] -= 1
+            if silent or area != self.area or aside != self.aside:
                 self.end_block()
-            self.hidden -= hides
+            if aside != self.aside:
+                self.tags = tags
+            self.silent -= silent
             self.inside -= name in HOLDERS
             self.articles -= name == "article"
-            self.area = around
+            self.area, self.aside = area, aside
             if name == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.silent:
             self.text.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # no section that HTML knows: a comment up to the next ">"
+            return self.parse_bogus_comment(i)
+
+    def shown(self) -> list[tuple[str, int, int, str]]:
+        """The lines outside of asides. An aside with far more running text than there is text around it surrounds the article, so it does not count."""
+        text, running = np.zeros((2, len(self.asides)))
+        for line, *_, aside in self.lines:
+            text[aside] += len(line)
+            running[aside] += len(line) if len(line) >= DENSE else 0
+        seen = {0}
+        for aside in range(1, len(self.asides)):
+            if self.asides[aside] in seen and running[aside] > 10 * text[0]:
+                seen.add(aside)
+                text[0] += text[aside]
+        return [line[:4] for line in self.lines if line[4] in seen]
+
 
 def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Gaussian smoothing along the page."""
@@ -137,10 +174,11 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.lines:
+    shown = page.shown()
+    if not shown:
         return ""
-    sizes, areas = np.array([len(text) for text, *_ in page.lines]), np.array([area for _, _, area, _ in page.lines])
-    smoothed = smooth(sizes / np.array([max(1, tags) for _, tags, *_ in page.lines]))
+    sizes, areas = np.array([len(text) for text, *_ in shown]), np.array([area for _, _, area, _ in shown])
+    smoothed = smooth(sizes / np.array([max(1, tags) for _, tags, *_ in shown]))
     ratios = np.log(smoothed)
     cut = upper_cluster(ratios)
     content = ratios >= cut
@@ -156,10 +194,10 @@ def main_text(html: str | None) -> str:
             dense = np.flatnonzero(around[lines])
             kept[lines[dense[0] : dense[-1] + 1]] = True
             start = lines[dense[0]]
-            while start and page.lines[start - 1][3] in HEADINGS and areas[start - 1] not in page.holders:
+            while start and shown[start - 1][3] in HEADINGS and areas[start - 1] not in page.holders:
                 start -= 1
                 kept[start] = True
-    return " ".join(page.lines[i][0] for i in np.flatnonzero(kept))
+    return " ".join(shown[i][0] for i in np.flatnonzero(kept))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 
 import pandas as pd
@@ -20,10 +21,23 @@ from txnrisk.sources.tables import read_table_or_empty
 
 #: How a text divides before its bytes are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length is counted by itself, as the pattern fails on very long runs.
+LONG_SPACE = re.compile(r"\s{10000,}")
 KEY = ["source", "lang", "tokenizer"]
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of ``text``, whatever white space it holds."""
+    total, start = 0, 0
+    for space in LONG_SPACE.finditer(text):
+        # the last character of white space before a word belongs to what follows
+        end = space.end() - (space.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : space.start()])) + len(encoding._encode_single_piece(text[space.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def with_token_counts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """All input columns, ``tokens`` and ``tokenizer``, the name of the rank file.
 
@@ -41,7 +55,7 @@ def with_token_counts(docs: DataFrame, ranks_file: str | None = None) -> DataFra
         if name not in _encodings:
             merges = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
             _encodings[name] = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
-        return pd.Series([len(_encodings[name].encode_ordinary(t or "")) for t in texts], dtype="int64")
+        return pd.Series([count_tokens(_encodings[name], t or "") for t in texts], dtype="int64")
 
     return docs.withColumns({"tokens": count("text"), "tokenizer": F.lit(name)})
 
