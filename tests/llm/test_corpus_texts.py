@@ -87,6 +87,7 @@ def test_main_text(ends):
 LONG = ["The river rose for three days and nights before the people of the lower town left their houses.", "Nobody had expected so much water in May, when the snow on the hills had long been gone.", "By Friday the bridge was closed, and boats took bread and letters from one side to the other."]
 STORY = "".join(f"<p>{t}</p>" for t in LONG) + "<p>So it was.</p>"
 TEASERS = "".join(f"<article><h3><a href=/{i}><span>Story {i}</span></a></h3><p><a href=/{i}>Read <b>more</b></a> <i>today</i></p></article>" for i in range(6))
+MENU = "<ul>" + "".join(f"<li><a href=/{i}>Page {i}</a></li>" for i in range(9)) + "</ul>"
 TOLD = " ".join([*LONG, "So it was."])
 
 
@@ -102,8 +103,7 @@ def test_articles_are_found_by_their_text(body, text):
 
 
 @pytest.mark.parametrize("page", [
-    "<div class='has-sidebar'>%s</div>", "<div class='post no-comments'>%s</div>", "<form><p>Find</p>%s</form>",
-    "<nav><ul><li><a href=x>Menu</a></li></ul>%s", "<div class=sidebar>%s</div><footer>Imprint</footer>",
+    "<div class='has-sidebar'>%s</div>", "<div class='post no-comments'>%s</div>", f"<form>{MENU}%s</form>", f"<nav>{MENU}%s", "<div class=sidebar>%s</div><footer>Imprint</footer>",
 ])
 @pytest.mark.parametrize("element", ["article", "section"])
 def test_nothing_that_surrounds_an_article_hides_it(page, element):
