@@ -178,7 +178,8 @@ def main_text(html: str | None) -> str:
     if not shown:
         return ""
     sizes, areas = np.array([len(text) for text, *_ in shown]), np.array([area for _, _, area, _ in shown])
-    smoothed = smooth(sizes / np.array([max(1, tags) for _, tags, *_ in shown]))
+    own = sizes / np.array([max(1, tags) for _, tags, *_ in shown])
+    smoothed = smooth(own)
     ratios = np.log(smoothed)
     cut = upper_cluster(ratios)
     content = ratios >= cut
@@ -190,7 +191,7 @@ def main_text(html: str | None) -> str:
         area = areas[lines[0]]
         if area in page.holders:
             kept[lines] = area == best or np.average(ratios[lines], weights=sizes[lines]) >= cut
-        elif content[lines].any():
+        elif (content & (np.log(own) >= cut))[lines].any():  # a short line next to an article does not make its area one
             dense = np.flatnonzero(around[lines])
             kept[lines[dense[0] : dense[-1] + 1]] = True
             start = lines[dense[0]]
