@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from txnrisk.llm.decontamination import drop_contaminated
+from txnrisk.llm.frames import spare_name
 from txnrisk.llm.mixing import mix
 from txnrisk.llm.sharding import shard_by_bytes
 from txnrisk.llm.simhash import drop_near_duplicates
@@ -20,7 +21,8 @@ from txnrisk.session import materialize
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below one half, by a model learned from all labels of these documents."""
     model = learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    score = spare_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from txnrisk.llm.frames import spare_name
 from txnrisk.session import materialize, ship_package
 
 #: Each mask counts 6 of at most 12 words; 1 marks a word that counts. Wherever up to a fifth of the words of a
@@ -170,4 +171,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """
     text = F.xxhash64("text")
     leaks = benchmark_overlaps(docs.select(text.alias("doc_id"), "text"), benchmark, **options)
-    return docs.join(materialize(leaks.select(F.col("doc_id").alias("leaked")).distinct()), text == F.col("leaked"), "left_anti")
+    leaked = spare_name(docs, "leaked")
+    return docs.join(materialize(leaks.select(F.col("doc_id").alias(leaked)).distinct()), text == F.col(leaked), "left_anti")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from txnrisk.llm.cuts import find_cuts, hash_key
+from txnrisk.llm.frames import spare_name
 from txnrisk.session import materialize
 
 
@@ -140,5 +141,7 @@ def plan_mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1,
 
 def mix(docs: DataFrame, sources: Column, **options) -> DataFrame:
     """The mixed documents: every row of ``docs`` as often as ``plan_mix`` takes it, with the same columns."""
-    planned = plan_mix(docs, sources, **options).documents
-    return planned.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    own = {c: spare_name(docs, f"_{c}") for c in docs.columns if c.lower() in ("size", "copies")}
+    planned = plan_mix(docs.withColumnsRenamed(own), sources, **options).documents.where("copies > 0")
+    copied = planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("size", "copies")
+    return copied.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)

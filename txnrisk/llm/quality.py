@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from txnrisk.llm.frames import first_by_hash
 from txnrisk.session import ship_package
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_marks long, n_lines long, n_distinct long"
@@ -138,7 +139,7 @@ def learn_quality_rules(labelled: DataFrame, most_rows: int = 20_000, **options)
     It learns from at most ``most_rows`` rows, those that come first by a hash of their id; rows without a
     label have no effect. Without poor examples there are no rules.
     """
-    known = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = first_by_hash(labelled.where("quality in (0, 1)"), "doc_id", most_rows)
     rows = known.select(*[F.expr(e).alias(m) for m, e in MEASURES.items()], (F.col("quality") == 0).alias("poor")).toPandas()
     return learn_rules(rows, **options)
 

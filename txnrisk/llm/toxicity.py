@@ -269,11 +269,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000,
     return ToxicityModel(model.weights, [max(0.0, float(c)) for c in fit.coefficients], float(fit.intercept))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All input columns and ``score``, how likely the whole text is toxic (0 to 1).
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """All input columns and ``score``, or another ``column``: how likely the whole text is toxic (0 to 1).
 
     Null and empty texts and texts without any match get the model's base rate. Repeated rows stay. An input
-    column named ``score`` is replaced.
+    column of that name is replaced.
     """
     ship_package(docs.sparkSession)
 
@@ -281,4 +281,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))
