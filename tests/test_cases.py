@@ -230,3 +230,15 @@ def test_customer_risk_profile_matches_brute_force(spark, sf_small):
         assert (g.transactions, g.frauds, g.blocked, g.challenged) == (w["n"], w["f"], w["b"], w["c"])
         assert math.isclose(g.amount, w["amt"], rel_tol=1e-9) and g.max_composite_risk_score == w["mx"]
         assert math.isclose(g.mean_ai_fraud_score, w["ai"] / w["n"], rel_tol=1e-9) and g.signals == w["s"]
+
+
+def test_paths_of_another_column_and_least_history(spark):
+    hour = lambda h, m: dt.datetime(2024, 1, 1, h, m)
+    rows = [("a", f"t{i}", hour(10 + i // 2, 30 * (i % 2)), c, 5.0, 9.0) for i, c in enumerate(["5411", "7995", None])]
+    prep = spark.createDataFrame(rows, "customer_key string, transaction_id string, transaction_timestamp timestamp, merchant_category_code string, amount_clean double, balance_clean double")
+    prep = prep.withColumn("ingested_at", F.col("transaction_timestamp"))
+    placed = D.in_time_order(D.hourly_bursts(prep))
+    found = D.running_stats(placed, state="merchant_category_code")
+    flagged = {n: [r.stat_is_poisson_anomaly for r in D.poisson_bursts(found, min_history=n).orderBy("transaction_id").collect()] for n in (0, 1)}
+    assert [r.behavior_path for r in found.orderBy("transaction_id").collect()] == ["FIRST_TXN -> 5411", "5411 -> 7995", None]
+    assert flagged == {0: [1, 0, 0], 1: [0, 0, 0]}

@@ -11,7 +11,7 @@ from txnrisk.operators.gold import to_gold
 from txnrisk.operators.incremental import gold_increment, medallion_refresh, merge_current, silver_increment
 from txnrisk.plans import medallion
 from txnrisk.schemas import GOLD_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
-from txnrisk.sources import land_raw, read_raw, read_table, read_watchlists
+from txnrisk.sources import land_raw, read_raw, read_table, read_watchlists, replace_table
 from txnrisk.streaming import start_gold_stream, start_silver_stream
 from txnrisk.streaming.jobs import read_stream_gold
 
@@ -135,3 +135,21 @@ def test_gold_stream_in_order_equals_rebuild(spark, sf_small):
     q.awaitTermination()
     got = read_stream_gold(spark, f"{base}/gold")
     assert _rows(got) == _rows(to_gold(to_silver(stamped), *lists))
+
+
+def test_bounded_lookback_reads_only_recent_loads(spark, sf_small, tmp_path):
+    lists = read_watchlists(spark, sf_small)
+    stamped, loads = _in_order_loads(spark, sf_small)
+    silver = to_silver(stamped)
+    last = to_silver(loads[-1])
+    start, lookback = last.agg(F.min("ingested_at")).first()[0], dt.timedelta(days=10)
+    mark = silver.where(F.col("ingested_at") < F.lit(start)).agg(F.max("ingested_at")).first()[0]
+    before = silver.where(F.col("ingested_at") < F.lit(start))
+    replace_table(silver, f"{tmp_path}/silver", SILVER_SCHEMA)
+    replace_table(to_gold(before, *lists), f"{tmp_path}/gold", GOLD_SCHEMA)
+    got = gold_increment(f"{tmp_path}/silver", f"{tmp_path}/gold", *lists, lookback=lookback)
+    recent = silver.where(F.col("ingested_at") > F.lit(mark - lookback))
+    assert _rows(got) == _rows(to_gold(recent, *lists).where(F.col("ingested_at") > F.lit(mark)))
+    # in-order loads: a day's look-back and the loading night keep the velocities of a rebuild
+    velocities = ["transaction_id", "velocity_1h", "velocity_24h"]
+    assert _rows(got.select(velocities)) == _rows(to_gold(silver, *lists).where(F.col("ingested_at") > F.lit(mark)).select(velocities))

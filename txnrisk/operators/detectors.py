@@ -80,25 +80,26 @@ def in_time_order(prep: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return in_blocks(prep, KEY, ORDER, block_rows)
 
 
-def running_stats(placed: DataFrame, cfg=DEFAULTS) -> DataFrame:
+def running_stats(placed: DataFrame, cfg=DEFAULTS, state: str = "merchant_name") -> DataFrame:
     """Compares each row with the averages of the customer's earlier rows: z-score, hour deviation, cosine similarity.
 
-    Adds the path from the previous merchant, and ``_hourly_rate``, the customer's earlier rows per hour, too.
+    Adds the path from the previous merchant, or from the previous value of another column ``state``, and
+    ``_hourly_rate``, the customer's earlier rows per hour, too.
     """
     x, b = F.col("amount_clean"), F.col("balance_clean")
     hour = F.hour("transaction_timestamp").cast("double")
-    out = with_earlier(placed, {"x": x, "hour": hour, "b": b}, ["transaction_timestamp", "merchant_name"])
+    out = with_earlier(placed, {"x": x, "hour": hour, "b": b}, ["transaction_timestamp", state])
     since_first = F.unix_micros(F.col("_last")["transaction_timestamp"]) - F.unix_micros(F.col("_first")["transaction_timestamp"])
     span_h = F.when(F.col("_before") > 1, since_first / 3.6e9).otherwise(0.0)
     rate = F.greatest(F.greatest(F.col("_before").cast("double"), F.lit(0.01)) / F.greatest(span_h, F.lit(1.0)), F.lit(0.01))
     ua, ub = F.coalesce(F.col("_mean_x"), x), F.coalesce(F.col("_mean_b"), b)
     denom = F.sqrt(x * x + b * b) * F.sqrt(ua * ua + ub * ub)
-    previous = F.coalesce(F.col("_last")["merchant_name"], F.lit("FIRST_TXN"))
+    previous = F.coalesce(F.col("_last")[state], F.lit("FIRST_TXN"))
     out = out.withColumns({
         "stat_zscore": F.when(F.col("_std_x") > 0, (x - F.col("_mean_x")) / F.col("_std_x")).otherwise(0.0),
         "stat_hour_deviation": F.when(F.col("_std_hour") > 0, F.abs(hour - F.col("_mean_hour")) / F.col("_std_hour")).otherwise(0.0),
         "stat_cosine_similarity": (x * ua + b * ub) / F.when(denom == 0, 1.0).otherwise(denom),
-        "behavior_path": F.when(F.col("merchant_name").isNotNull(), F.concat(previous, F.lit(" -> "), F.col("merchant_name"))),
+        "behavior_path": F.when(F.col(state).isNotNull(), F.concat(previous, F.lit(" -> "), F.col(state))),
         "_hourly_rate": rate,
     })
     return out.withColumns({
@@ -107,11 +108,14 @@ def running_stats(placed: DataFrame, cfg=DEFAULTS) -> DataFrame:
     })
 
 
-def poisson_bursts(rows: DataFrame, cfg=DEFAULTS) -> DataFrame:
-    """How likely the hour's count is at the customer's rate so far; needs ``hourly_bursts`` and ``running_stats``."""
+def poisson_bursts(rows: DataFrame, cfg=DEFAULTS, min_history: int = 0) -> DataFrame:
+    """How likely the hour's count is at the customer's rate so far; needs ``hourly_bursts`` and ``running_stats``.
+
+    Rows with fewer than ``min_history`` earlier ones are not flagged. By default all can be, and every first row is.
+    """
     p = poisson_upper_tail(F.col("stat_txns_last_1h"), F.col("_hourly_rate"))
     return rows.withColumn("stat_poisson_pvalue", p).withColumn(
-        "stat_is_poisson_anomaly", _flag(F.col("stat_poisson_pvalue") < cfg.poisson_alpha))
+        "stat_is_poisson_anomaly", _flag((F.col("stat_poisson_pvalue") < cfg.poisson_alpha) & (F.col("_before") >= min_history)))
 
 
 def amount_ranks(placed: DataFrame, cfg=DEFAULTS) -> DataFrame:
