@@ -44,6 +44,15 @@ def test_shards_hold_every_row_in_near_equal_bytes(docs):
     assert {(r["doc_id"], r["shard"], r["slot"]) for r in again} == {(r["doc_id"], r["shard"], r["slot"]) for r in rows}
 
 
+def test_equal_texts_stay_in_one_shard(spark):
+    # each group is larger than the tolerance of a splitter, and small enough to stay whole
+    rows = [(5 * i + k, f"text number {i:04d}") for i in range(1_000) for k in range(5)]
+    dealt = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dealt.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    sums = [r["sum(size)"] for r in dealt.groupBy("shard").sum("size").collect()]
+    assert len(sums) == 8 and max(sums) <= 1.02 * min(sums)
+
+
 def test_nothing_to_shard_or_mix(docs):
     assert shard_by_bytes(docs.where("false")).count() == 0
     assert mix(docs.where("false"), F.array("source")).count() == 0

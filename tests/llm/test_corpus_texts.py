@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 import tiktoken
@@ -208,3 +209,39 @@ def test_languages(spark):
     assert (got[900]["lang_pred"], got[901]["lang_pred"], got[902]["lang_pred"]) == ("und", "und", "bb")
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert not re.search(r"\d", "".join(model.pieces))
+
+
+def plain_spans(text):
+    """The named secrets of a text, found one by one."""
+    rules = [("assign", r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 12, re.I), ("access", "AKIA[A-Z0-9]+", 0, 18, 0), ("hex", "[0-9a-f]+", 0, 16, 0)]
+    found = [(m.start(), m.end(), kind) for kind, rule, group, least, flags in rules for m in re.finditer(rule, text, flags) if len(m[group]) >= least]
+    return sorted(found)
+
+
+def test_secrets_of_dense_texts(spark):
+    # made-up credentials: 100,000 in one text, in turns named, short, long mixed ones on their own, and overlapping ones
+    kinds = ["token=abcdefghijk{:05d}", "é key={:04x}", "0123456789abcdef{:05x}😀", "Zx9yQw7eRt5uIo3pAs{:05d}", "secret: AKIAABCDEFGHIJ0123{:05d}"]
+    text = " ".join(kinds[i % 5].format(i) for i in range(125_000))
+    rows = [(1, text, "a"), (2, "x" + text[:9_000], "b"), (3, " ".join([kinds[0].format(7)] * 256), "a")]
+    got = {r["doc_id"]: r["secrets"] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    for i, t, _ in rows:
+        named = [(s["start"], s["end"], s["kind"]) for s in got[i] if s["kind"] != "opaque"]
+        assert sorted(named) == plain_spans(t)
+    assert sum(s["kind"] == "opaque" for s in got[1]) == 25_000
+
+
+def test_long_words_count_all_their_segmentations():
+    pieces = ["a", "ab", "b", "bab", "c"]
+    model = PieceModel(pieces, ["x", "y"], np.array([[0.2, 0.1], [0.3, 0.1], [0.1, 0.4], [0.1, 0.2], [0.3, 0.2]]))
+
+    def chance(word, language):
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            cuts = [(n, pieces.index(word[end - n : end])) for n in (1, 2, 3) if n <= end and word[end - n : end] in pieces]
+            sums.append(sum(sums[end - n] * model.chances[p, language] for n, p in cuts) if cuts else sums[-1] * model.rare)
+        return sums[-1]
+
+    words = ["ab", "abab" * 7 + "é", "babac" * 11, "a" * 24, "a" * 25]
+    assert model.word_scores(words) == pytest.approx(np.log([[chance(w, k) for k in (0, 1)] for w in words]))
+    assert np.isfinite(model.word_scores(["ab" * 20_000])).all()
+    assert model.predict(["½ ² 12 _", "½a"])[0][0] == "und" and model.predict(["½a"])[0] == ["x"]

@@ -10,12 +10,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from txnrisk.session import materialize, ship_package
 
+#: Letters, and number signs such as ½ that are no digits.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer words are cut into runs of this many letters, so that the tables of one batch stay small.
+#: Longer words are scored one by one, so that the tables of one batch stay small; they have no part in learning.
 LONGEST = 24
 
 
@@ -27,11 +28,11 @@ def public_pieces(path: str | None = None, longest: int = 8) -> list[str]:
 
 
 def text_words(text: str | None) -> list[str]:
-    """Lower-case runs of letters, at most LONGEST letters each."""
+    """Lower-case runs of letters."""
     found = LETTERS.findall((text or "").lower())
-    if max(map(len, found), default=0) <= LONGEST:
+    if all(map(str.isalpha, found)):
         return found
-    return [w[i : i + LONGEST] for w in found for i in range(0, len(w), LONGEST)]
+    return [w for run in found for w in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 class PieceModel:
@@ -87,6 +88,22 @@ class PieceModel:
                 np.add.at(used, at, ahead[:, end - n] * self.chances[at] * behind[:, end] * scale)
         return used[: len(self.pieces)]
 
+    def long_word_score(self, word: str) -> np.ndarray:
+        """The log chance of a word of any length by language, over all its segmentations.
+
+        Only the sums for the last few letters are kept, and they are scaled up again before they get too small.
+        """
+        sums, log = [np.ones(len(self.languages))], np.zeros(len(self.languages))
+        for end in range(1, len(word) + 1):
+            now = sums[-1] * self.chances[self.number.get(word[end - 1], len(self.pieces))]
+            for n in range(2, min(end, self.longest) + 1):
+                if (p := self.number.get(word[end - n : end])) is not None:
+                    now = now + sums[-n] * self.chances[p]
+            sums = [*sums[-self.longest :], now]
+            if end % 8 == 0:
+                log, sums = log + np.log(now), [x / now for x in sums]
+        return log + np.log(sums[-1])
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The log chance of each distinct word by language; words met before are looked up."""
         new = [w for w in words if w not in self.cache]
@@ -95,9 +112,11 @@ class PieceModel:
                 self.cache, self.scores, new = {}, self.scores[:0], words
             found = []
             new = sorted(new, key=len)  # words of like length share a table
-            for i in range(0, len(new), 4_000):
-                part = new[i : i + 4_000]
+            short = sum(len(w) <= LONGEST for w in new)
+            for i in range(0, short, 4_000):
+                part = new[i : min(i + 4_000, short)]
                 found.append(np.log(np.maximum(self.forward(part)[np.arange(len(part)), [len(w) for w in part]], 1e-300)))
+            found += [self.long_word_score(w)[None] for w in new[short:]]
             self.cache.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             self.scores = np.concatenate([self.scores, *found])
         return self.scores[[self.cache[w] for w in words]]
@@ -120,23 +139,37 @@ class PieceModel:
         return names, shares
 
 
+def first_of_each(known: DataFrame, most_rows: int) -> DataFrame:
+    """The ids of at most ``most_rows`` rows (doc_id, lang): an equal share per language, chosen by a hash of the id.
+
+    Rows far behind the last wanted hash are left out first, so no task gathers more than a few of these shares.
+    """
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    share, place = max(1, most_rows // max(1, len(sizes))), F.xxhash64("doc_id")
+    # a language with few rows keeps them all
+    ends = [(lang, min(2**63 - 1, int(-(2**63) + 2**64 * (1.2 * share + 100) / n))) for lang, n in sizes.items()]
+    near = known.join(F.broadcast(known.sparkSession.createDataFrame(ends, "lang string, end long")), "lang").where(place <= F.col("end"))
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    return near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= share).select("doc_id")
+
+
 def learn_languages(labelled: DataFrame, pieces: list[str], most_rows: int = 4_000, rounds: int = 3) -> PieceModel:
     """Piece probabilities from rows (doc_id, text, lang); rows without a language have no effect.
 
-    It learns from at most ``most_rows`` rows, those that come first by a hash of their id. The probabilities
-    start equal and are re-estimated ``rounds`` times from how often each piece is used over all segmentations
+    It learns from at most ``most_rows`` rows, about as many of each language: those that come first by a hash of
+    their id. Words above LONGEST letters are left out. The probabilities start equal and are re-estimated ``rounds`` times from how often each piece is used over all segmentations
     of the sample's words. Spark sums the words by language and spreads each round over them.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("lang is not null").select("doc_id", "text", "lang")
-    first = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    first = first_of_each(known.select("doc_id", "lang"), most_rows)
     sample = known.join(F.broadcast(first), "doc_id", "left_semi")
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             sums: dict[str, Counter] = {}
             for text, lang in zip(b["text"], b["lang"]):
-                sums.setdefault(lang, Counter()).update(text_words(text))
+                sums.setdefault(lang, Counter()).update(w for w in text_words(text) if len(w) <= LONGEST)
             yield pd.DataFrame([(lang, w, n) for lang, c in sums.items() for w, n in c.items()], columns=["lang", "word", "n"])
 
     spread = sample.repartition(32).mapInPandas(words, "lang string, word string, n long")

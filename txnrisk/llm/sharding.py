@@ -32,7 +32,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, tolerance: float = 0.001, g
     slim = materialize(keyed.select(F.lit("").alias("group"), F.col("_key").alias("key"), F.col("size").alias("weight")))
     total, rows = slim.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.count("*")).first()
     share = total / shards
-    cuts = [cut for cut, _ in find_cuts(slim, {"": [share * i for i in range(1, shards)]}, lambda depth: share * (tolerance if depth < 16 else group_slack))[""]]
+    # the hash of a text has 16 digits, and cells of 15 hardly ever hold two texts: beyond them a group would be cut
+    cuts = [cut for cut, _ in find_cuts(slim, {"": [share * i for i in range(1, shards)]}, lambda depth: share * (tolerance if depth < 15 else group_slack))[""]]
 
     # slots: rows in the cells before, plus the place within a cell; cells with many equal texts divide by the row's hash
     digits = max(2, math.ceil(math.log(max(rows, 1) / rows_per_task, 16)))

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from txnrisk.llm.frames import first_by_hash
 from txnrisk.session import materialize, ship_package
 
 WORD = re.compile(r"[^\W_]+")
@@ -239,10 +240,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000,
     from pyspark.ml.functions import array_to_vector
 
     ship_package(docs.sparkSession)
-    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = first_by_hash(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", most_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    # copies of one text would make its rare words look common
-    sample = materialize(rows.dropDuplicates(["text"])).repartition(32)
+    # copies of one text would make its rare words look common; the label of the smallest id holds for all of them
+    first = F.min(F.struct("doc_id", "toxic")).alias("first")
+    sample = materialize(rows.groupBy("text").agg(first).select("first.*", "text")).repartition(32)
     total = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return ToxicityModel({})
