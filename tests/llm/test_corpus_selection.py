@@ -11,7 +11,7 @@ from txnrisk.operators.components import connected_components
 from txnrisk.llm.decontamination import MASKS, benchmark_overlaps, drop_contaminated, overlap
 from txnrisk.llm.mixing import mix, plan_mix, route_words, source_targets
 from txnrisk.llm.sharding import shard_by_bytes
-from txnrisk.llm.simhash import code_index, drop_near_duplicates, fingerprint, golay_keys, near_duplicates
+from txnrisk.llm.simhash import code_index, drop_near_duplicates, fingerprint, golay_keys, linked_prints, near_duplicates
 
 DOCS = "doc_id long, text string, lang string, source string, size string, shard string"
 
@@ -194,3 +194,9 @@ def test_null_and_repeated_ids_lose_no_text(spark):
     assert kept.count() == len(want) and {tuple(r) for r in kept.collect()} == want
     benchmark = spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string")
     assert {tuple(r) for r in drop_contaminated(kept, benchmark).collect()} == want - {(None, texts[0]), (7, texts[2])}
+
+
+def test_near_duplicates_send_no_table_through_the_driver(spark, docs):
+    found = near_duplicates(docs)
+    plans = [found, linked_prints(found.select("print").distinct())]
+    assert not any("Broadcast" in p._jdf.queryExecution().executedPlan().toString() for p in plans)

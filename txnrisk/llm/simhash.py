@@ -130,22 +130,24 @@ def linked_prints(prints: DataFrame) -> DataFrame:
         return prints.mapInPandas(emit, "key long, print long")
 
     kept, sought = keys(0).withColumnRenamed("print", "a"), keys(1).withColumnRenamed("print", "b")
-    return kept.join(sought, "key").where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)).select("a", "b")
+    return kept.join(sought.hint("merge"), "key").where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """(doc_id, print, component_id) of every row: documents link if their fingerprints differ in at most 3 bits.
 
     ``component_id`` is the smallest ``doc_id`` that is reached over links. Documents with equal fingerprints
-    count as one in the search, so exact copies make no pairs. Null and empty texts have the fingerprint 0 and
+    count as one in the search, so exact copies make no pairs. All joined tables grow with the documents, so none is
+    broadcast: the driver holds no part of them. Null and empty texts have the fingerprint 0 and
     link like others. Repeated rows stay. No rows give an empty result. Only ``doc_id`` and ``text`` are read.
     """
     prints = materialize(with_fingerprints(docs, words))
     first = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
     groups = connected_components(linked_prints(first.select("print")))
-    members = first.join(groups, first["print"] == groups["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
+    members = first.join(groups.hint("merge"), first["print"] == groups["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(members.join(smallest, "component").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    named = members.join(smallest.hint("merge"), "component").select("print", "component_id")
+    return prints.join(named.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
