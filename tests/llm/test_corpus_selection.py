@@ -200,3 +200,7 @@ def test_near_duplicates_send_no_table_through_the_driver(spark, docs):
     found = near_duplicates(docs)
     plans = [found, linked_prints(found.select("print").distinct())]
     assert not any("Broadcast" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
+
+
+def test_dropping_near_duplicates_sends_no_table_through_the_driver(spark, docs):
+    assert "Broadcast" not in drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()

@@ -159,5 +159,5 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
     groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words).select(F.col("doc_id").alias(row), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
-    kept = materialize(groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(row))
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+    kept = materialize(groups.join(rows.select(row, "doc_id").hint("merge"), row).groupBy("component_id").agg(first).select(row))
+    return rows.join(kept.hint("merge"), row, "left_semi").select(*docs.columns)
