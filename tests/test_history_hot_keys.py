@@ -1,5 +1,7 @@
 """The hot-key (day-bucketed) path of the history windows gives the plain-window results."""
 
+import re
+
 from tests.helpers import assert_same_rows
 from txnrisk.operators import history
 from txnrisk.plans import reference_sql as R
@@ -59,3 +61,18 @@ def test_expanding_order_statistics_on_hot_path(spark, sf_mid):
     assert_same_rows(stats.select(*keys, "stat_amount_percentile", "stat_is_top_percentile"),
                      R.AMOUNT_RUNNING_PERCENTILE, sf_mid)
     assert_same_rows(stats.select(*keys, "stat_zscore", "stat_is_zscore_anomaly"), R.AMOUNT_ZSCORE, sf_mid)
+
+
+def _one_customer(spark, rows: int):
+    """One transaction a second of a single customer."""
+    return spark.range(rows).selectExpr(
+        "cast(id AS string) AS transaction_id", "timestamp_seconds(id) AS transaction_timestamp", "timestamp_seconds(0) AS ingested_at",
+        "'c' AS customer_id", "1.0D AS amount_clean")
+
+
+def test_velocities_count_each_row_once(spark):
+    out = history.customer_activity(_one_customer(spark, 5000))
+    frames = re.findall(r"RangeFrame, ([^,]+),", out._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and all("unbounded" in start for start in frames)
+    last = out.where("transaction_id = '4999'").first()
+    assert (last["velocity_1h"], last["velocity_24h"]) == (3600, 4999)
