@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows
 from txnrisk.operators import history
 from txnrisk.plans import reference_sql as R
@@ -76,3 +78,12 @@ def test_velocities_count_each_row_once(spark):
     assert frames and all("unbounded" in start for start in frames)
     last = out.where("transaction_id = '4999'").first()
     assert (last["velocity_1h"], last["velocity_24h"]) == (3600, 4999)
+
+
+def test_windows_hold_one_day_of_a_busy_customer(spark):
+    rows = _one_customer(spark, 100_001)
+    out = history.customer_activity(rows)
+    per_window = out.groupBy(F.to_date("transaction_timestamp")).count().agg(F.max("count")).first()[0]
+    assert per_window == history.DAY
+    assert re.search(r"hashpartitioning\(customer_id#\d+, _bucket#", out._jdf.queryExecution().executedPlan().toString())
+    assert out.agg(F.max("velocity_24h")).first()[0] == 86_400
