@@ -41,3 +41,11 @@ def test_mahalanobis_of_a_cross(spark):
     found = mahalanobis(rows).collect()
     # the sample variance of each axis is 2 / 5
     assert [r.stat_mahalanobis_score for r in found] == pytest.approx([math.sqrt(5 / 2)] * 6)
+
+
+def test_reports_carry_only_what_they_read(spark, sf_small):
+    from txnrisk.plans.scoring import detector_frame
+
+    columns = set(detector_frame(spark, sf_small).columns)
+    assert {"customer_key", "attack_type", "is_fraud", "stat_is_iso_anomaly"} <= columns
+    assert not columns & {"full_name", "email_address", "billing_address", "shipping_address", "user_agent"}
