@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from txnrisk.operators import model as M
+from txnrisk.operators import model as M, treeshap
 from txnrisk.operators.iforest import ISO_FEATURES, average_path_length, isolation_scores
 from txnrisk.operators.quantiles import approx_quantiles, exact_quantiles
 from txnrisk.plans import explain, model as PM
@@ -94,3 +94,19 @@ def test_model_quality_save_load_and_attribution(spark, sf_mid):
     ranks = explain.feature_attribution(model, holdout).orderBy("rank").collect()
     assert len(ranks) == 21 and all(r.attribution >= 0 for r in ranks)
     assert [r.rank for r in ranks] == list(range(1, 22))
+
+
+def test_leaves_are_found_without_a_look_up_for_each_row():
+    class Counted(list):
+        looked_up = 0
+
+        def __getitem__(self, at):
+            Counted.looked_up += 1
+            return super().__getitem__(at)
+
+    tree = treeshap.Tree(weight=1.0)
+    root, low, high = tree.add(1, 0, 0.5), tree.add(0, value=1.0), tree.add(0, value=2.0)
+    tree.left[root], tree.right[root], tree.kind = low, high, Counted(tree.kind)
+    rows = np.arange(1000)[:, None] % 2
+    assert treeshap.leaf_index(rows, tree).tolist() == [low, high] * 500
+    assert Counted.looked_up < 10
