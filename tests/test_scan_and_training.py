@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from txnrisk.config import ModelParams
 from txnrisk.functions import full_name
 from txnrisk.operators import model as M
 from txnrisk.operators.split import with_cutoff
@@ -64,3 +65,11 @@ def test_backtest_covers_every_period_with_training_rows(spark, sf_mid):
     assert len(result) >= 2
     assert all(a["window_end"] == b["window_start"] for a, b in zip(result, result[1:]))
     assert all(r["train_rows"] > 0 and 0 <= r["recall"] <= 1 for r in result if r["frauds"])
+
+
+def test_training_reads_stored_vectors_and_keeps_no_node_of_each_row(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(M, "materialize", lambda df: stored.append(df.columns) or df)
+    model = M.fit(with_cutoff(made_up_gold(spark, 30, 5, rows=300)).where("split = 'train'"), ModelParams(max_trees=2))
+    assert stored == [["label", "class_weight", "is_validation_bool", "features"]]
+    assert model.stages[-1].getCacheNodeIds() is False
