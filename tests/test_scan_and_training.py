@@ -9,8 +9,8 @@ from txnrisk.config import ModelParams
 from txnrisk.functions import full_name
 from txnrisk.operators import model as M
 from txnrisk.operators.split import with_cutoff
+from txnrisk.plans import medallion, scoring
 from txnrisk.plans import model as PM
-from txnrisk.plans import scoring
 from txnrisk.plans.backtest import backtest
 from txnrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from txnrisk.sources.tables import read_raw
@@ -73,3 +73,15 @@ def test_training_reads_stored_vectors_and_keeps_no_node_of_each_row(spark, monk
     model = M.fit(with_cutoff(made_up_gold(spark, 30, 5, rows=300)).where("split = 'train'"), ModelParams(max_trees=2))
     assert stored == [["label", "class_weight", "is_validation_bool", "features"]]
     assert model.stages[-1].getCacheNodeIds() is False
+
+
+def test_a_first_prediction_computes_history_once(spark, sf_small, monkeypatch):
+    computed = []
+    monkeypatch.setattr(PM, "gold_frame", lambda *a: computed.append("gold") or medallion.gold_frame(*a))
+    monkeypatch.setattr(PM, "split_features", lambda *a: computed.append("features"))
+    params = ModelParams(model_name="first_prediction", max_trees=2)
+    first = PM.holdout_predict(spark, sf_small, params)
+    assert computed == ["gold"] and "Window" not in plan_of(first)
+    again = PM.holdout_predict(spark, sf_small, params)
+    columns = ["transaction_id", "ingested_at", "ai_fraud_score"]
+    assert first.count() > 0 and first.select(*columns).exceptAll(again.select(*columns)).count() == 0
