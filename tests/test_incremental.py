@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions import parse_event_time
 from txnrisk.operators.cleanse import to_silver
 from txnrisk.operators.gold import to_gold
-from txnrisk.operators.incremental import gold_increment, medallion_refresh, merge_current, silver_increment
+from txnrisk.operators.incremental import gold_increment, medallion_refresh, merge_current, silver_increment, touched_history
 from txnrisk.plans import medallion
 from txnrisk.schemas import GOLD_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from txnrisk.sources import land_raw, read_raw, read_table, read_watchlists, replace_table
@@ -153,3 +153,11 @@ def test_bounded_lookback_reads_only_recent_loads(spark, sf_small, tmp_path):
     # in-order loads: a day's look-back and the loading night keep the velocities of a rebuild
     velocities = ["transaction_id", "velocity_1h", "velocity_24h"]
     assert _rows(got.select(velocities)) == _rows(to_gold(silver, *lists).where(F.col("ingested_at") > F.lit(mark)).select(velocities))
+
+
+def test_history_is_picked_only_for_few_new_rows(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 100).alias("customer_id"), (F.col("id") % 100).alias("device_id"))
+    few, many = touched_history(rows, F.col("id") < 3), touched_history(rows, F.col("id") < 300)
+    assert few.count() == 30 and many.count() == 1000
+    assert few.where("_new").count() == 3 and many.where("_new").count() == 300
+    assert "Join" not in many._jdf.queryExecution().optimizedPlan().toString()
