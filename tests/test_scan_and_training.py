@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 from pyspark.sql import functions as F
 
@@ -67,6 +68,22 @@ def test_backtest_covers_every_period_with_training_rows(spark, sf_mid):
     assert all(r["train_rows"] > 0 and 0 <= r["recall"] <= 1 for r in result if r["frauds"])
 
 
+def test_backtest_trains_several_periods_at_once(spark, sf_small, monkeypatch):
+    gold, params, fit = scoring.gold_checkpointed(spark, sf_small), ModelParams(max_trees=2), M.fit
+    one_by_one = backtest(gold, 30, params, at_once=1).collect()
+    trained, together = [], threading.Event()
+
+    def fit_with_another(*args):
+        trained.append(args)
+        if len(trained) > 1:
+            together.set()
+        assert together.wait(60)
+        return fit(*args)
+
+    monkeypatch.setattr(M, "fit", fit_with_another)
+    assert len(one_by_one) > 1 and backtest(gold, 30, params).collect() == one_by_one
+
+
 def test_training_reads_stored_vectors_and_keeps_no_node_of_each_row(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(M, "materialize", lambda df: stored.append(df.columns) or df)
