@@ -24,6 +24,12 @@ def test_silver_is_one_scan_stage(spark, sf_small):
     assert "hashpartitioning" not in plan
 
 
+def test_java_compiles_the_code_for_all_columns(spark, sf_small):
+    medallion.silver_frame(spark, sf_small)
+    # longer methods are interpreted
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_no_task_holds_a_whole_customer(spark, sf_small):
     placed = D.in_time_order(scoring.holdout_rows(spark, sf_small))
     plan = _plan(D.running_stats(placed))
