@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions import canonical_country, full_name, mask_email, mask_phone, parse_event_time, parse_money
-from txnrisk.functions.stats import format_two_decimals, poisson_upper_tail
+from txnrisk.functions.stats import format_two_decimals, poisson_upper_tail, terms_needed
 from txnrisk.functions.text import clean_email, clean_phone
 from txnrisk.operators import detectors as D
 from txnrisk.operators.features import add_row_features
@@ -193,6 +193,11 @@ def test_poisson_tail_accuracy(spark):
         assert math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-300), (k, lam, g, e)
 
 
+def test_poisson_tail_of_small_rates_adds_few_terms(spark):
+    rates = spark.createDataFrame([(0.01,), (1.0,), (100.0,)], "lam double")
+    assert [r[0] for r in rates.select(terms_needed(F.col("lam"))).collect()] == [18, 18, 160]
+
+
 def test_scored_publish_schema(spark, sf_small):
     from txnrisk.plans.scoring import scored_publish
     from txnrisk.schemas import SCORED_SCHEMA
